@@ -27,6 +27,18 @@ def round_half_up(value: str | Column, scale: int = 2) -> Column:
     return F.round(_col(value).cast("double"), scale)
 
 
+def mean_half_up(value: str | Column, scale: int = 2) -> Column:
+    """Aggregate: the exact mean of ``value``, rounded half up to ``scale`` places, as a double.
+
+    Each double enters the sum as its shortest decimal form (to 10 places), and
+    the sum is exact decimal arithmetic, so the result does not depend on the
+    order rows are added in -- partitioning cannot move a mean that sits exactly
+    on a half-cent.  Values that do not fit (infinities) are left out.
+    """
+    exact = _col(value).cast("double").try_cast("decimal(30,10)")
+    return F.round(F.avg(exact), scale).cast("double")
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation of ``x`` and ``y`` as an aggregate expression.
 
@@ -40,5 +52,5 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
     denom = F.sqrt(sxx * syy)
-    r = F.when(denom > 0, sxy / denom)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULLs, so clamp only where the coefficient is defined.
+    return F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / denom)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingkit.functions.dates import months_before
-from postingkit.functions.numbers import pearson, round_half_up
+from postingkit.functions.numbers import mean_half_up, pearson
 
 
 def _asc(c: str) -> Column:
@@ -39,7 +39,7 @@ def top_groups(
     """
     return (
         df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias(count_name), round_half_up(F.avg(value), scale).alias(mean_name))
+        .agg(F.count(F.lit(1)).alias(count_name), mean_half_up(value, scale).alias(mean_name))
         .orderBy(F.col(count_name).desc(), _asc(key))
         .limit(k)
     )
@@ -64,7 +64,7 @@ def group_distribution(df: DataFrame, key: str, value: str, *, scale: int = 2, a
         .agg(
             F.min(value).alias("min_salary"),
             F.max(value).alias("max_salary"),
-            round_half_up(F.avg(value), scale).alias("avg_salary"),
+            mean_half_up(value, scale).alias("avg_salary"),
             F.percentile_approx(value, 0.5, accuracy).alias("median_salary"),
         )
         .orderBy(F.col("avg_salary").desc_nulls_last(), _asc(key))
@@ -98,7 +98,7 @@ def group_distribution_exact(df: DataFrame, key: str, value: str, *, scale: int
     stats = df.groupBy(key).agg(
         F.min(value).alias("min_salary"),
         F.max(value).alias("max_salary"),
-        round_half_up(F.avg(value), scale).alias("avg_salary"),
+        mean_half_up(value, scale).alias("avg_salary"),
     )
     med = lower_median_exact(df, key, value)
     return stats.join(med, stats[key].eqNullSafe(med[key]), "left").select(
@@ -190,7 +190,7 @@ def trailing_mean(
         recent = df.where(F.col(date_col) >= months_before(day, months))
     return (
         recent.groupBy(key)
-        .agg(round_half_up(F.avg(value), scale).alias(out))
+        .agg(mean_half_up(value, scale).alias(out))
         .orderBy(F.col(out).desc_nulls_last(), _asc(key))
     )
 
@@ -202,7 +202,7 @@ def top_terms(df: DataFrame, term: str, value: str, *, k: int = 10, out: str = "
     """
     return (
         df.groupBy(term)
-        .agg(round_half_up(F.avg(F.col(value).cast("double")), scale).alias(out))
+        .agg(mean_half_up(value, scale).alias(out))
         .orderBy(F.col(out).desc_nulls_last(), _asc(term))
         .limit(k)
     )
@@ -212,7 +212,7 @@ def top_terms_per_group(
     df: DataFrame, key: str, term: str, value: str, *, k: int = 10, out: str = "skill_val", scale: int = 2,
 ) -> DataFrame:
     """Per group of ``key``, the ``k`` terms with the largest rounded mean ``value``, ranked from 1."""
-    means = df.groupBy(key, term).agg(round_half_up(F.avg(F.col(value).cast("double")), scale).alias(out))
+    means = df.groupBy(key, term).agg(mean_half_up(value, scale).alias(out))
     ranked = top_per_group(means, key, out, term, n=k, rank_name="rank")
     return ranked.select(key, "rank", term, out)
 

@@ -54,6 +54,7 @@ DATE_COLUMNS = ("posting_date", "post_until")
 SALARY_LOW = "salary_range_from"
 SALARY_HIGH = "salary_range_to"
 CLEANING_INPUTS = ("posting_date", SALARY_LOW, SALARY_HIGH)
+EDUCATION_TEXT = "minimum_qual_requirements"
 
 # Education keywords, tested in this order as lower-case substrings of the
 # minimum qualification text; the first hit names the label.
@@ -154,7 +155,7 @@ def rejected_postings(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------- enrichment
 
 
-def education_level(text: str | Column = "minimum_qual_requirements") -> Column:
+def education_level(text: str | Column = EDUCATION_TEXT) -> Column:
     """Highest degree keyword mentioned in the qualification text (see ``EDUCATION_RULES``)."""
     return keyword_label(text, EDUCATION_RULES, EDUCATION_DEFAULT)
 
@@ -166,10 +167,15 @@ def education_rank(label: str | Column = "education_level") -> Column:
 
 def enrich_postings(df: DataFrame) -> DataFrame:
     """Add ``avg_salary`` (range midpoint, unrounded, pay units as given),
-    ``education_level`` and ``edu_rank``.  No row is added or removed."""
-    return df.withColumn("avg_salary", midpoint(SALARY_LOW, SALARY_HIGH)).withColumn(
-        "education_level", education_level()
-    ).withColumn("edu_rank", education_rank())
+    ``education_level`` and ``edu_rank``.  No row is added or removed.
+
+    The education columns need ``minimum_qual_requirements``; a table pruned
+    without it (see ``postings_for``) gets ``avg_salary`` only.
+    """
+    out = df.withColumn("avg_salary", midpoint(SALARY_LOW, SALARY_HIGH))
+    if EDUCATION_TEXT in df.columns:
+        out = out.withColumn("education_level", education_level()).withColumn("edu_rank", education_rank())
+    return out
 
 
 def enriched_postings(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
