@@ -121,14 +121,20 @@ def postings_for(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return raw.select(*wanted)
 
 
+def clean_postings_rows(df: DataFrame) -> DataFrame:
+    """The row-by-row part of cleaning: parse both dates, require date and bounds,
+    reject inverted ranges.  Repeats are left alone."""
+    parsed = parse_dates(df, [c for c in DATE_COLUMNS if c in df.columns])
+    return keep_ordered_range(require_values(parsed, CLEANING_INPUTS), SALARY_LOW, SALARY_HIGH)
+
+
 def clean_postings(df: DataFrame) -> DataFrame:
     """Remove repeated rows, parse both dates, require date and bounds, reject inverted ranges.
 
     Repeats are judged on the raw text before parsing.  A bad ``post_until`` only
     becomes NULL and never drops a row.
     """
-    parsed = parse_dates(drop_duplicate_rows(df), [c for c in DATE_COLUMNS if c in df.columns])
-    return keep_ordered_range(require_values(parsed, CLEANING_INPUTS), SALARY_LOW, SALARY_HIGH)
+    return clean_postings_rows(drop_duplicate_rows(df))
 
 
 def rejection_reason(df: DataFrame) -> Column:
