@@ -1,7 +1,7 @@
 """Column-level functions: each returns a Spark ``Column`` built from built-ins."""
 
 from postingkit.functions.dates import months_before, parse_iso_date, parse_utc_timestamp
-from postingkit.functions.numbers import midpoint, pearson, round_half_up
+from postingkit.functions.numbers import mean_half_up, midpoint, pearson, round_half_up
 from postingkit.functions.text import (
     collapse_spaces,
     keyword_label,
@@ -14,6 +14,7 @@ from postingkit.functions.text import (
 __all__ = [
     "collapse_spaces",
     "keyword_label",
+    "mean_half_up",
     "mentions_any",
     "midpoint",
     "months_before",

@@ -52,11 +52,12 @@ def explode_terms(
     ``keep`` lists the input columns carried onto each term row.
     """
     split_re = _char_class(separators) + "+"
-    strip_re = _char_class(strip_chars)
     shape = rf"(?s)^[a-zA-Z][^{LINE_BREAKS}]*.\z"
     term = F.col(out)
+    trimmed = F.trim(term)
+    cleaned = F.regexp_replace(trimmed, _char_class(strip_chars), "") if strip_chars else trimmed
     return (
         df.select(*keep, F.explode(F.split(F.lower(F.col(column)), split_re)).alias(out))
-        .withColumn(out, F.regexp_replace(F.trim(term), strip_re, ""))
+        .withColumn(out, cleaned)
         .where((F.length(term) >= 2) & term.rlike(shape) & ~term.isin(list(stopwords)))
     )

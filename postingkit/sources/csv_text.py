@@ -52,6 +52,27 @@ def csv_struct(record: str | Column, width: int) -> Column:
     return F.from_csv(rec, schema, {"escape": '"', "mode": "PERMISSIVE"})
 
 
+# One field after a comma: a double-quoted section (doubled quotes inside) or a run of non-commas.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
+
+
+def csv_split(record: str | Column) -> Column:
+    """All fields of one CSV record as an array (any length); empty fields are NULL.
+
+    A comma is put in front so that every field match starts with one and no
+    match is empty.  Used for header records, whose width is not known upfront.
+    """
+    rec = F.col(record) if isinstance(record, str) else record
+    raw = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1)
+
+    def clean(f: Column) -> Column:
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        text = F.when(quoted, F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
+        return F.when(F.length(text) > 0, text)
+
+    return F.transform(raw, clean)
+
+
 def struct_to_array(struct_col: str, width: int) -> Column:
     """Array of the fields of a ``csv_struct`` column."""
     return F.array(*[F.col(struct_col)[f"f{i}"] for i in range(width)])
@@ -89,8 +110,7 @@ def _headers(files: DataFrame, content_col: str, keep: Sequence[str], width: int
     header parsed once.
     """
     split = files.select(*keep, source.alias("_source"), csv_records(content_col).alias("_records"))
-    parsed = split.select("*", csv_struct(F.try_element_at("_records", F.lit(1)), width).alias("_hs"))
-    raw = parsed.select(*keep, "_source", "_records", struct_to_array("_hs", width).alias("_header"))
+    raw = split.select("*", csv_split(F.try_element_at("_records", F.lit(1))).alias("_header"))
     named = raw.select("*", normalized_header(F.col("_header"), renames).alias("_names"))
     error = header_collision_error(F.col("_header"), F.col("_names"), F.col("_source"))
     return named.select(*keep, "_records", "_header", F.coalesce(error, F.col("_names")).alias("_names"))
@@ -127,8 +147,9 @@ def parse_csv_text(
     """One row per data record of each CSV text in ``content_col``.
 
     Output: the ``keep`` columns of the file's row, then ``columns`` as strings,
-    found by normalized header name (a column the header lacks is NULL).  Records
-    are parsed as ``width`` fields (default ``len(columns)``).  Repeated records
+    found by normalized header name (a column the header lacks is NULL).  Data
+    records are parsed as their first ``width`` fields (default ``len(columns)``);
+    a requested column beyond that position is NULL.  Repeated records
     stay.  ``source_col`` names the file in collision errors (default: first of
     ``keep``).
     """
@@ -146,7 +167,7 @@ def parse_csv_text(
 
     def pick(i: int) -> Column:
         p = F.element_at("_pos", i + 1)
-        return F.when(p > 0, F.element_at("_f", p))
+        return F.when((p > 0) & (p <= width), F.element_at("_f", p))
 
     return fields.select(*keep, *[pick(i).alias(c) for i, c in enumerate(columns)])
 
@@ -159,7 +180,7 @@ def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str], *,
     carries the file's location as ``source_file``.  A missing path fails with
     Spark's ``PATH_NOT_FOUND``.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")
     )
     return parse_csv_text(files, "content", columns, keep=["source_file"], renames=renames)
