@@ -157,13 +157,11 @@ def parse_csv_text(
     source = F.col(source_col or (keep[0] if keep else content_col))
     checked = _headers(files, content_col, keep, width, renames, source)
     positions = F.array(*[F.array_position(F.col("_names"), F.lit(c)).cast("int") for c in columns])
-    rows = checked.select(
-        *keep,
-        positions.alias("_pos"),
-        F.explode(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias("_record"),
-    )
-    parsed = rows.select(*keep, "_pos", csv_struct("_record", width).alias("_s"))
-    fields = parsed.select(*keep, "_pos", struct_to_array("_s", width).alias("_f"))
+    # Records are parsed inside the generator: its output columns are the parsed
+    # fields, so later filters (cleaning) cannot be pushed into -- and repeat -- the parse.
+    data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
+    rows = checked.select(*keep, positions.alias("_pos"), F.inline(F.transform(data, lambda r: csv_struct(r, width))))
+    fields = rows.select(*keep, "_pos", F.array(*[F.col(f"f{i}") for i in range(width)]).alias("_f"))
 
     def pick(i: int) -> Column:
         p = F.element_at("_pos", i + 1)
