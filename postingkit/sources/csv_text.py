@@ -157,17 +157,23 @@ def parse_csv_text(
     source = F.col(source_col or (keep[0] if keep else content_col))
     checked = _headers(files, content_col, keep, width, renames, source)
     positions = F.array(*[F.array_position(F.col("_names"), F.lit(c)).cast("int") for c in columns])
-    # Records are parsed inside the generator: its output columns are the parsed
-    # fields, so later filters (cleaning) cannot be pushed into -- and repeat -- the parse.
+    with_pos = checked.select(*keep, "_records", positions.alias("_pos"))
+    # Records are parsed and their fields put in ``columns`` order inside the
+    # generator: its outputs are then plain columns, so later filters (cleaning)
+    # can neither be pushed into -- and repeat -- the parse nor inflate the
+    # generated code of the following stage.
     data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    rows = checked.select(*keep, positions.alias("_pos"), F.inline(F.transform(data, lambda r: csv_struct(r, width))))
-    fields = rows.select(*keep, "_pos", F.array(*[F.col(f"f{i}") for i in range(width)]).alias("_f"))
+    parsed = F.transform(data, lambda r: csv_struct(r, width))
+    as_arrays = F.transform(parsed, lambda st: F.array(*[st[f"f{i}"] for i in range(width)]))
 
-    def pick(i: int) -> Column:
-        p = F.element_at("_pos", i + 1)
-        return F.when((p > 0) & (p <= width), F.element_at("_f", p))
+    def ordered(fields: Column) -> Column:
+        picks = []
+        for i, c in enumerate(columns):
+            p = F.element_at(F.col("_pos"), i + 1)
+            picks.append(F.when((p > 0) & (p <= width), F.element_at(fields, p)).alias(c))
+        return F.struct(*picks)
 
-    return fields.select(*keep, *[pick(i).alias(c) for i, c in enumerate(columns)])
+    return with_pos.select(*keep, F.inline(F.transform(as_arrays, ordered)))
 
 
 def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str], *,
