@@ -27,6 +27,21 @@ def round_half_up(value: str | Column, scale: int = 2) -> Column:
     return F.round(_col(value).cast("double"), scale)
 
 
+def exact_decimal(value: str | Column) -> Column:
+    """A double as its shortest decimal form to 10 places; infinities and NaN give NULL."""
+    return _col(value).cast("double").try_cast("decimal(30,10)")
+
+
+def ratio_half_up(total: str | Column, count: str | Column, scale: int = 2) -> Column:
+    """``total / count`` for an exact decimal total, rounded half up to ``scale`` places, as a double.
+
+    The quotient is carried to 18 places before rounding, far below where a
+    second rounding could move the result.  A zero count gives NULL.
+    """
+    n = _col(count)
+    return F.when(n > 0, F.round(_col(total).cast("decimal(38,18)") / n, scale).cast("double"))
+
+
 def mean_half_up(value: str | Column, scale: int = 2) -> Column:
     """Aggregate: the exact mean of ``value``, rounded half up to ``scale`` places, as a double.
 
@@ -35,8 +50,8 @@ def mean_half_up(value: str | Column, scale: int = 2) -> Column:
     order rows are added in -- partitioning cannot move a mean that sits exactly
     on a half-cent.  Values that do not fit (infinities) are left out.
     """
-    exact = _col(value).cast("double").try_cast("decimal(30,10)")
-    return F.round(F.avg(exact), scale).cast("double")
+    exact = exact_decimal(value)
+    return ratio_half_up(F.sum(exact), F.count(exact), scale)
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingkit.functions.dates import months_before
-from postingkit.functions.numbers import mean_half_up, pearson
+from postingkit.functions.numbers import exact_decimal, mean_half_up, pearson, ratio_half_up
 
 
 def _asc(c: str) -> Column:
@@ -71,38 +71,58 @@ def group_distribution(df: DataFrame, key: str, value: str, *, scale: int = 2, a
     )
 
 
+def _value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows reduced to ``(key, value, _n)``: a partial aggregate, so repeats and hot keys
+    shrink before the shuffle.  ``_n`` counts non-NULL values only."""
+    return df.groupBy(key, value).agg(F.count(value).alias("_n"))
+
+
+def _median_hit() -> Column:
+    # The first value whose running count reaches ceil(n / 2); exactly one per group.
+    target = F.ceil(F.col("_total") / F.lit(2))
+    return (F.col("_n") > 0) & (F.col("_upto") >= target) & (F.col("_upto") - F.col("_n") < target)
+
+
 def lower_median_exact(df: DataFrame, key: str, value: str, *, out: str = "median_salary") -> DataFrame:
     """Exact lower median of ``value`` per group: the value at rank ``ceil(n/2)``.
 
-    The rows are first reduced to ``(key, value, count)`` -- an aggregate with a
-    map-side step, so repeated values and hot keys shrink before any shuffle.  A
-    running sum of counts per group, in value order, then finds the first value
-    whose cumulative count reaches ``ceil(n/2)``.  Only distinct values of one
-    group share a window partition, never its rows.
+    The rows are first reduced to ``(key, value, count)``.  A running sum of
+    counts per group, in value order, then finds the first value whose
+    cumulative count reaches ``ceil(n/2)``.  A window partition holds the
+    distinct values of one group, never its rows.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(key)
     running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counts.withColumn("_total", F.sum("_n").over(by_key))
-        .withColumn("_upto", F.sum("_n").over(running))
-        .withColumn("_target", F.ceil(F.col("_total") / F.lit(2)))
+    ranked = _value_counts(df, key, value).withColumn("_total", F.sum("_n").over(by_key)).withColumn(
+        "_upto", F.sum("_n").over(running)
     )
-    # The first value whose running count reaches the target; exactly one per group.
-    hit = (F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_n") < F.col("_target"))
-    return ranked.where(hit).select(key, F.col(value).alias(out))
+    return ranked.where(_median_hit()).select(key, F.col(value).alias(out))
 
 
 def group_distribution_exact(df: DataFrame, key: str, value: str, *, scale: int = 2) -> DataFrame:
-    """Like :func:`group_distribution` with the exact lower median."""
-    stats = df.groupBy(key).agg(
-        F.min(value).alias("min_salary"),
-        F.max(value).alias("max_salary"),
-        mean_half_up(value, scale).alias("avg_salary"),
+    """Like :func:`group_distribution`, with the exact lower median.
+
+    Everything comes from one ``(key, value, count)`` reduction: min, max and
+    the exact mean are window aggregates over the same partition that finds the
+    median, so the input is deduplicated, scanned and shuffled once.
+    """
+    by_key = Window.partitionBy(key)
+    running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = _value_counts(df, key, value)
+    ranked = counts.select(
+        key, value, "_n",
+        F.sum("_n").over(by_key).alias("_total"),
+        F.min(value).over(by_key).alias("min_salary"),
+        F.max(value).over(by_key).alias("max_salary"),
+        F.sum(exact_decimal(value) * F.col("_n")).over(by_key).alias("_sum"),
+        F.sum("_n").over(running).alias("_upto"),
     )
-    med = lower_median_exact(df, key, value)
-    return stats.join(med, stats[key].eqNullSafe(med[key]), "left").select(
-        stats[key], "min_salary", "max_salary", "avg_salary", "median_salary"
+    # Groups whose values are all NULL still give a row, with NULL statistics.
+    hit = _median_hit() | ((F.col("_total") == 0) & F.col(value).isNull())
+    return ranked.where(hit).select(
+        key, "min_salary", "max_salary",
+        ratio_half_up("_sum", "_total", scale).alias("avg_salary"),
+        F.when(F.col("_n") > 0, F.col(value)).alias("median_salary"),
     ).orderBy(F.col("avg_salary").desc_nulls_last(), _asc(key))
 
 
@@ -176,21 +196,26 @@ def trailing_mean(
 ) -> DataFrame:
     """Mean of ``value`` per group over rows dated on or after ``as_of`` minus ``months``.
 
-    With no ``as_of`` the anchor is the latest date of the whole input, found by a
-    one-row aggregate that is cross-joined back as a broadcast scalar (one row by
-    construction); nothing is collected to the driver, and an empty input gives an
-    empty result.  Groups with no recent row are absent.  Sorted by the mean,
-    highest first.
+    With no ``as_of`` the anchor is the latest date of the whole input.  The rows
+    are first reduced to exact sums per ``(key, date)`` -- one scan, one partial
+    aggregate -- and both the anchor and the means come from that small result
+    (Spark reuses its shuffle), so nothing is collected to the driver and the
+    table is read once.  The one-row anchor is broadcast (one row by
+    construction).  An empty input gives an empty result; groups with no recent
+    row are absent.  Sorted by the mean, highest first.
     """
-    if as_of is None:
-        anchor = latest_anchor(df, date_col).select(months_before("_anchor", months).alias("_cutoff"))
-        recent = df.join(F.broadcast(anchor), F.col(date_col) >= F.col("_cutoff"), "inner")
-    else:
+    if as_of is not None:
         day = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
-        recent = df.where(F.col(date_col) >= months_before(day, months))
+        df = df.where(F.col(date_col) >= months_before(day, months))
+    daily = df.groupBy(key, date_col).agg(
+        F.count(exact_decimal(value)).alias("_n"), F.sum(exact_decimal(value)).alias("_sum")
+    )
+    if as_of is None:
+        anchor = latest_anchor(daily, date_col).select(months_before("_anchor", months).alias("_cutoff"))
+        daily = daily.join(F.broadcast(anchor), F.col(date_col) >= F.col("_cutoff"), "inner")
     return (
-        recent.groupBy(key)
-        .agg(mean_half_up(value, scale).alias(out))
+        daily.groupBy(key)
+        .agg(ratio_half_up(F.sum("_sum"), F.sum("_n"), scale).alias(out))
         .orderBy(F.col(out).desc_nulls_last(), _asc(key))
     )
 
