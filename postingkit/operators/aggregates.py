@@ -72,57 +72,85 @@ def group_distribution(df: DataFrame, key: str, value: str, *, scale: int = 2, a
 
 
 def _value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows reduced to ``(key, value, _n)``: a partial aggregate, so repeats and hot keys
-    shrink before the shuffle.  ``_n`` counts non-NULL values only."""
+    """Rows reduced to ``(key, value, _n)``: a partial aggregate, so repeats and hot
+    keys shrink before the shuffle.  ``_n`` counts non-NULL values (0 for NULL)."""
     return df.groupBy(key, value).agg(F.count(value).alias("_n"))
 
 
-def _median_hit() -> Column:
-    # The first value whose running count reaches ceil(n / 2); exactly one per group.
-    target = F.ceil(F.col("_total") / F.lit(2))
-    return (F.col("_n") > 0) & (F.col("_upto") >= target) & (F.col("_upto") - F.col("_n") < target)
+def _join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` treating NULL as a key of its own."""
+    r = right.withColumnRenamed(key, "_rkey")
+    return left.join(r, left[key].eqNullSafe(r["_rkey"]), how).drop("_rkey")
 
 
-def lower_median_exact(df: DataFrame, key: str, value: str, *, out: str = "median_salary") -> DataFrame:
+def median_bracket(value: str, *, accuracy: int = 100000, band: int = 8) -> list[Column]:
+    """Aggregate columns ``_target``, ``_lo``, ``_hi`` that bracket the exact lower median.
+
+    ``_target`` is ``ceil(n/2)`` over non-NULL values.  ``_lo`` and ``_hi`` are
+    actual values from a quantile sketch (bounded memory, rank error at most
+    ``n / accuracy``) probed ``band / accuracy`` below and above the middle --
+    wider than the error, so the value at rank ``_target`` lies between them.
+    """
+    delta = band / accuracy
+    probes = F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy)
+    return [
+        F.ceil(F.count(value) / F.lit(2)).alias("_target"),
+        probes[0].alias("_lo"),
+        probes[1].alias("_hi"),
+    ]
+
+
+def median_within_bracket(df: DataFrame, bracket: DataFrame, key: str, value: str,
+                          out: str = "median_salary") -> DataFrame:
+    """The exact lower median per group, given ``bracket`` = ``(key, _target, _lo, _hi)``.
+
+    Rows are reduced to distinct ``(key, value, count)``; counts below ``_lo``
+    give the rank offset, and only the distinct values inside the bracket meet
+    in a window that walks their running counts to the target rank.
+    """
+    counts = _value_counts(df, key, value)
+    tagged = _join_on_key(counts, bracket.select(key, "_target", "_lo", "_hi"), key)
+    below = tagged.where(F.col(value) < F.col("_lo")).groupBy(key).agg(F.sum("_n").alias("_below"))
+    inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    inside = _join_on_key(inside, below, key, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_upto", F.col("_below") + F.sum("_n").over(running))
+    hit = (F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_n") < F.col("_target"))
+    return ranked.where(hit).select(key, F.col(value).alias(out))
+
+
+def lower_median_exact(
+    df: DataFrame, key: str, value: str, *, out: str = "median_salary", accuracy: int = 100000, band: int = 8,
+) -> DataFrame:
     """Exact lower median of ``value`` per group: the value at rank ``ceil(n/2)``.
 
-    The rows are first reduced to ``(key, value, count)``.  A running sum of
-    counts per group, in value order, then finds the first value whose
-    cumulative count reaches ``ceil(n/2)``.  A window partition holds the
-    distinct values of one group, never its rows.
+    No task ever holds a whole group: a sketch brackets the median
+    (:func:`median_bracket`) and only the distinct values inside the bracket --
+    about ``2 * band / accuracy`` of a group -- reach one window partition
+    (:func:`median_within_bracket`).  The small per-group tables are joined
+    back; Spark broadcasts them when runtime statistics show they are small and
+    splits a skewed join otherwise.
     """
-    by_key = Window.partitionBy(key)
-    running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _value_counts(df, key, value).withColumn("_total", F.sum("_n").over(by_key)).withColumn(
-        "_upto", F.sum("_n").over(running)
-    )
-    return ranked.where(_median_hit()).select(key, F.col(value).alias(out))
+    bracket = df.groupBy(key).agg(*median_bracket(value, accuracy=accuracy, band=band))
+    bracket = bracket.where(F.col("_target") > 0)
+    return median_within_bracket(df, bracket, key, value, out)
 
 
 def group_distribution_exact(df: DataFrame, key: str, value: str, *, scale: int = 2) -> DataFrame:
-    """Like :func:`group_distribution`, with the exact lower median.
+    """Like :func:`group_distribution`, with the exact lower median (see :func:`lower_median_exact`).
 
-    Everything comes from one ``(key, value, count)`` reduction: min, max and
-    the exact mean are window aggregates over the same partition that finds the
-    median, so the input is deduplicated, scanned and shuffled once.
+    Min, max, the exact mean and the median's bracket come from one hash
+    aggregate with a map-side step; the median then needs one bounded window.
     """
-    by_key = Window.partitionBy(key)
-    running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = _value_counts(df, key, value)
-    ranked = counts.select(
-        key, value, "_n",
-        F.sum("_n").over(by_key).alias("_total"),
-        F.min(value).over(by_key).alias("min_salary"),
-        F.max(value).over(by_key).alias("max_salary"),
-        F.sum(exact_decimal(value) * F.col("_n")).over(by_key).alias("_sum"),
-        F.sum("_n").over(running).alias("_upto"),
+    stats = df.groupBy(key).agg(
+        F.min(value).alias("min_salary"),
+        F.max(value).alias("max_salary"),
+        mean_half_up(value, scale).alias("avg_salary"),
+        *median_bracket(value),
     )
-    # Groups whose values are all NULL still give a row, with NULL statistics.
-    hit = _median_hit() | ((F.col("_total") == 0) & F.col(value).isNull())
-    return ranked.where(hit).select(
-        key, "min_salary", "max_salary",
-        ratio_half_up("_sum", "_total", scale).alias("avg_salary"),
-        F.when(F.col("_n") > 0, F.col(value)).alias("median_salary"),
+    med = median_within_bracket(df, stats, key, value)
+    return _join_on_key(stats, med, key, "left").select(
+        key, "min_salary", "max_salary", "avg_salary", "median_salary"
     ).orderBy(F.col("avg_salary").desc_nulls_last(), _asc(key))
 
 

@@ -110,3 +110,21 @@ def test_one_row_per_agency(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/postings.parquet")
     out = P.top_posting_per_agency(P.enriched_postings(raw, ["agency", "business_title"]))
     assert out.count() == out.select("agency").distinct().count()
+
+
+def test_exact_median_on_large_skewed_groups(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    hot = np.round(rng.lognormal(11, 0.4, 60000), 2)
+    cold = np.round(rng.normal(50000, 9000, 501), 2)
+    ties = np.array([10.0] * 3000 + [20.0] * 2999)
+    data = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [(None, float(v)) for v in ties]
+    df = spark.createDataFrame(data, "k string, v double").repartition(8)
+    got = {r[0]: r[1] for r in agg.lower_median_exact(df, "k", "v", accuracy=1000, band=4).collect()}
+
+    def lower_median(xs):
+        xs = np.sort(xs)
+        return float(xs[(len(xs) + 1) // 2 - 1])
+
+    assert got == {"hot": lower_median(hot), "cold": lower_median(cold), None: lower_median(ties)}
