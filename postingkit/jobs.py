@@ -306,7 +306,7 @@ def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest job categories and their mean salary, straight from the CSV exports."""
-    return P.top_categories(E.export_enriched(_exports(spark, tables_dir)))
+    return P.top_categories(E.export_enriched(_exports(spark, tables_dir), ["job_category"]))
 
 
 def export_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,12 @@ exports).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postingkit.functions.hashing import row_digest
 from postingkit.functions.dates import parse_utc_timestamp
 from postingkit.operators.cleaning import drop_duplicate_rows
 from postingkit.plans import postings as P
@@ -63,9 +66,19 @@ def export_postings(exports: DataFrame) -> DataFrame:
     return export_records(exports).select(*P.POSTING_COLUMNS)
 
 
-def export_enriched(exports: DataFrame) -> DataFrame:
-    """Distinct typed export records that survive cleaning, enriched like postings."""
-    return P.enrich_postings(P.clean_postings(export_postings(exports)))
+def export_enriched(exports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct typed export records that survive cleaning, enriched like postings.
+
+    With ``columns``, only those (plus the cleaning inputs) are kept, and repeats
+    are found through a digest of all 25 typed values (see ``row_digest``), so the
+    repeat-removal shuffle carries the digest and the few columns, not whole records.
+    """
+    records = export_postings(exports)
+    if columns is None:
+        return P.enrich_postings(P.clean_postings(records))
+    wanted = list(dict.fromkeys([*P.CLEANING_INPUTS, *columns]))
+    keyed = records.select(row_digest(records, P.POSTING_COLUMNS).alias("_record"), *wanted)
+    return P.enrich_postings(P.clean_postings(keyed)).drop("_record")
 
 
 def export_rejected(exports: DataFrame) -> DataFrame:

@@ -98,3 +98,21 @@ def test_export_clean_and_rejected_partition_distinct_records(spark, odd_dir):
     exports = spark.read.parquet(f"{odd_dir}/posting_exports.parquet")
     distinct = E.export_distinct(exports).count()
     assert E.export_enriched(exports).count() + E.export_rejected(exports).count() == distinct
+
+
+def test_digest_dedup_matches_full_row_dedup(spark, odd_dir):
+    exports = spark.read.parquet(f"{odd_dir}/posting_exports.parquet")
+    full = E.export_enriched(exports).select("job_category", "avg_salary")
+    pruned = E.export_enriched(exports, ["job_category"]).select("job_category", "avg_salary")
+    assert sorted(map(tuple, full.collect()), key=str) == sorted(map(tuple, pruned.collect()), key=str)
+
+
+def test_row_digest_equal_exactly_for_equal_rows(spark):
+    from postingkit.functions.hashing import row_digest
+
+    rows = [(1.0, None, "a"), (1.0, None, "a"), (float("nan"), None, "a"), (float("nan"), None, "a"),
+            (-0.0, "x", None), (0.0, "x", None), (1.0, "", "a")]
+    df = spark.createDataFrame(rows, "x double, y string, z string")
+    digests = [r[0] for r in df.select(row_digest(df, ["x", "y", "z"])).collect()]
+    assert digests[0] == digests[1] and digests[2] == digests[3] and digests[4] == digests[5]
+    assert len({digests[0], digests[2], digests[4], digests[6]}) == 4
