@@ -8,6 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingkit.functions.dates import parse_iso_date
+from postingkit.functions.text import snake_case
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column with :func:`snake_case`, by position.
+
+    Raises ``ValueError`` naming both columns when two names normalize alike.
+    Names holding a dot are fine: columns are renamed by position, never parsed.
+    """
+    seen: dict[str, str] = {}
+    new_names = []
+    for name in df.columns:
+        norm = snake_case(name)
+        if norm in seen:
+            raise ValueError(f"columns '{seen[norm]}' and '{name}' both normalize to '{norm}'")
+        seen[norm] = name
+        new_names.append(norm)
+    return df.toDF(*new_names)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

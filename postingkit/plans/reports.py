@@ -54,6 +54,18 @@ def exports_report(spark: SparkSession, exports: DataFrame) -> dict[str, DataFra
     return kpi_report(E.export_enriched(exports), run_folder(spark, "export_kpi_report"))
 
 
+@contextmanager
+def report(enriched: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """Interactive form: cache ``enriched`` for the block and yield it with its lazy KPIs.
+
+    ``with report(P.enriched_postings(raw)) as r: r["top_skills"].show()`` -- every
+    KPI evaluated inside the block reads the one cached table, which is released
+    on leaving the block, also after an error.
+    """
+    with cached(enriched) as table:
+        yield {"enriched": table, **P.kpis(table)}
+
+
 def csv_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The KPI report straight from CSV files at ``path`` (a file, folder or glob)."""
     records = read_csv_files(spark, path, P.POSTING_COLUMNS, renames=E.EXPORT_RENAMES)

@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postingkit.functions.text import snake_case_column
 
@@ -188,3 +189,23 @@ def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str], *,
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")
     )
     return parse_csv_text(files, "content", columns, keep=["source_file"], renames=renames)
+
+
+def read_csv(
+    spark: SparkSession, path: str, *, schema: str | StructType | None = None, multi_line: bool = False,
+) -> DataFrame:
+    """Spark's CSV reader with a header row and normalized column names.
+
+    Types are inferred unless ``schema`` is given (inference costs an extra pass
+    over the files).  A doubled quote inside a quoted field is read as one quote.
+    ``multi_line`` allows line breaks inside quoted fields; it is off by default
+    because it stops a file from being split across tasks.  Header names go
+    through :func:`~postingkit.operators.cleaning.snake_case_columns`; a missing
+    path fails with Spark's ``PATH_NOT_FOUND``.  Use :func:`read_csv_files` when
+    files may differ in header order or case.
+    """
+    from postingkit.operators.cleaning import snake_case_columns
+
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return snake_case_columns(reader.csv(path))

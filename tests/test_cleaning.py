@@ -111,3 +111,26 @@ def test_pruned_cleaning_keeps_one_row_per_distinct_row(spark, odd_dir):
     full = P.clean_postings(raw).count()
     pruned = P.clean_postings(P.postings_for(raw, ["job_category"])).count()
     assert full == pruned
+
+
+def test_snake_case_columns_and_collisions(spark):
+    import pytest
+
+    from postingkit.operators.cleaning import snake_case_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], ["Job ID", "Full-Time/Part-Time", "a.b"])
+    assert snake_case_columns(df).columns == ["job_id", "full_time_part_time", "a.b"]
+    clash = spark.createDataFrame([(1, 2)], ["A B", "a-b"])
+    with pytest.raises(ValueError, match="A B.*a-b"):
+        snake_case_columns(clash)
+
+
+def test_read_csv_with_spark_reader(spark, tmp_path):
+    from postingkit.sources.csv_text import read_csv
+
+    # A made-up file with a quoted comma, doubled quotes and a line break inside quotes.
+    (tmp_path / "p.csv").write_text('Job ID,Business Title,Salary Range From\n1,"Lead, ""Ops""",5\n'
+                                    '2,"Two\nLines",6\n', encoding="utf-8")
+    df = read_csv(spark, str(tmp_path / "p.csv"), multi_line=True)
+    assert df.columns == ["job_id", "business_title", "salary_range_from"]
+    assert [tuple(r) for r in df.orderBy("job_id").collect()] == [(1, 'Lead, "Ops"', 5), (2, "Two\nLines", 6)]

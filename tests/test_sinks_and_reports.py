@@ -90,3 +90,11 @@ def test_kpi_bundle_rows(spark, base_postings):
     kinds = {r["kpi"] for r in rows}
     assert kinds == {"top_categories", "salary_distribution", "education_salary_corr", "top_posting_per_agency",
                      "recent_salary_by_agency", "top_skills"}
+
+
+def test_report_context_manager(spark, base_postings):
+    enriched = P.enriched_postings(base_postings)
+    with R.report(enriched) as r:
+        assert [tuple(x) for x in r["top_categories"].collect()] == [("IT", 2, 87500.0), ("HR", 1, 60000.0)]
+        assert r["enriched"].storageLevel.useMemory
+    assert not enriched.storageLevel.useMemory
