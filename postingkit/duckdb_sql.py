@@ -291,3 +291,21 @@ FROM totals t
 LEFT JOIN recent r ON t.agency IS NOT DISTINCT FROM r.agency
 LEFT JOIN (SELECT * FROM ranked WHERE rnk = 1) b ON t.agency IS NOT DISTINCT FROM b.agency
 """
+
+SALARY_BY_CATEGORY_AND_FREQUENCY = _ENRICHED_CTE + """
+SELECT job_category, salary_frequency, count(*) AS job_count, avg(avg_salary) AS mean_salary,
+       min(avg_salary) AS min_salary, max(avg_salary) AS max_salary
+FROM enriched GROUP BY job_category, salary_frequency
+"""
+
+POSTING_REVISIONS = """
+WITH v AS (SELECT DISTINCT job_id, posting_type, posting_updated, salary_range_to FROM postings),
+r AS (SELECT *, row_number() OVER (PARTITION BY job_id, posting_type ORDER BY posting_updated) AS a,
+                row_number() OVER (PARTITION BY job_id, posting_type ORDER BY posting_updated DESC) AS d
+      FROM v)
+SELECT job_id, posting_type, count(*) AS versions, min(posting_updated) AS first_updated,
+       max(posting_updated) AS last_updated,
+       max(salary_range_to) FILTER (WHERE a = 1) AS first_salary_to,
+       max(salary_range_to) FILTER (WHERE d = 1) AS last_salary_to
+FROM r GROUP BY job_id, posting_type
+"""

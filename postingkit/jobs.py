@@ -291,6 +291,30 @@ def agency_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("agency", "job_count", "mean_salary", "rolling_avg", "top_title", "top_salary")
 
 
+def salary_by_category_and_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting count and salary per category and pay unit (Annual, Hourly, Daily kept apart)."""
+    df = _enriched(spark, tables_dir, "job_category", "salary_frequency")
+    return df.groupBy("job_category", "salary_frequency").agg(
+        F.count(F.lit(1)).alias("job_count"),
+        F.avg("avg_salary").alias("mean_salary"),
+        F.min("avg_salary").alias("min_salary"),
+        F.max("avg_salary").alias("max_salary"),
+    )
+
+
+def posting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revision history per (job_id, posting_type): versions, first and last update, and the
+    upper salary bound of the first and the last version (raw rows, no cleaning)."""
+    versions = drop_duplicate_rows(_postings(spark, tables_dir).select(*_KEY, P.SALARY_HIGH))
+    return versions.groupBy("job_id", "posting_type").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("posting_updated").alias("first_updated"),
+        F.max("posting_updated").alias("last_updated"),
+        F.min_by(P.SALARY_HIGH, "posting_updated").alias("first_salary_to"),
+        F.max_by(P.SALARY_HIGH, "posting_updated").alias("last_salary_to"),
+    )
+
+
 # ------------------------------------------------------------------------ exports
 
 

@@ -46,6 +46,9 @@ CHECKS = {
     "recent_salary_by_agency_as_of": (jobs.recent_salary_by_agency_as_of, sql.RECENT_SALARY_BY_AGENCY_AS_OF),
     "agency_category_counts": (jobs.agency_category_counts, sql.AGENCY_CATEGORY_COUNTS),
     "postings_kpi_report": (jobs.postings_kpi_report, sql.ENRICH_POSTINGS),
+    "salary_by_category_and_frequency": (jobs.salary_by_category_and_frequency,
+                                         sql.SALARY_BY_CATEGORY_AND_FREQUENCY),
+    "posting_revisions": (jobs.posting_revisions, sql.POSTING_REVISIONS),
 }
 
 
