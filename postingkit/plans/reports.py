@@ -10,6 +10,7 @@ only costs a recomputation of its own partitions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -31,16 +32,21 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         df.unpersist()
 
 
-def kpi_report(enriched: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def kpi_report(enriched: DataFrame, out_dir: str, *, parallel: int = 6) -> dict[str, DataFrame]:
     """Write the enriched table and its six KPI tables under ``out_dir``.
 
-    Returns them read back, keyed ``enriched`` and by KPI name.
+    The enriched table is written first, which fills the cache; the six KPIs
+    then run as concurrent Spark jobs (up to ``parallel`` at once) over the
+    cached table.  Returns the stored tables, keyed ``enriched`` and by KPI name.
     """
     results: dict[str, DataFrame] = {}
     with cached(enriched) as table:
         results["enriched"] = write_table(table, f"{out_dir}/enriched")
-        for name, kpi in P.kpis(table).items():
-            results[name] = write_table(kpi, f"{out_dir}/{name}")
+        kpis = P.kpis(table)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(write_table, kpi, f"{out_dir}/{name}") for name, kpi in kpis.items()}
+            for name, future in futures.items():
+                results[name] = future.result()
     return results
 
 

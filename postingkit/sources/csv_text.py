@@ -29,7 +29,7 @@ from postingkit.functions.text import snake_case_column
 
 # One CSV record: unquoted runs without LF, or double-quoted sections holding anything.
 RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+")++'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def csv_records(content: str | Column) -> Column:
@@ -44,9 +44,8 @@ def csv_records(content: str | Column) -> Column:
 def csv_struct(record: str | Column, width: int) -> Column:
     """The first ``width`` fields of one CSV record as a struct ``f0 .. f{width-1}``.
 
-    Empty fields are NULL.  Select this into its own column before reading its
-    fields, so the record is parsed once (Spark does not inline a parse that is
-    read more than once).
+    Empty fields are NULL.  Read its fields from one evaluation (a column of its
+    own, or a lambda variable), so each record is parsed once.
     """
     rec = F.col(record) if isinstance(record, str) else record
     schema = ", ".join(f"f{i} string" for i in range(width))

@@ -1,6 +1,7 @@
 """Skill tokens: the order of the cleaning steps decides the result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from postingkit.operators.text import explode_terms
 from postingkit.plans import postings as P
@@ -37,7 +38,7 @@ def test_skill_tokens(spark, text, expected):
 
 def test_repeated_skill_counts_per_occurrence(spark):
     df = spark.createDataFrame([("sql, sql", 100.0), ("sql", 400.0)], "preferred_skills string, avg_salary double")
-    out = P.top_skills(df.withColumn("work_location", __import__("pyspark.sql.functions").sql.functions.lit("NYC")))
+    out = P.top_skills(df.withColumn("work_location", F.lit("NYC")))
     assert [tuple(r) for r in out.collect()] == [("sql", 200.0)]
 
 
