@@ -79,17 +79,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Committed version folders of a versioned table, oldest first."""
+def _version_folders(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    """``(number, committed)`` for every ``v=N`` folder of a versioned table."""
     root, fs = _hadoop_fs(spark, table)
     if not fs.exists(root):
         return []
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(name)
-    return sorted(found, key=lambda n: int(n[2:]))
+        if name.startswith("v=") and name[2:].isdigit():
+            found.append((int(name[2:]), bool(fs.exists(path_cls(status.getPath(), "_SUCCESS")))))
+    return sorted(found)
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """Committed version folders of a versioned table, oldest first."""
+    return [f"v={n}" for n, done in _version_folders(spark, table) if done]
 
 
 def upsert_latest(
@@ -99,15 +105,17 @@ def upsert_latest(
 
     A row replaces the stored row of its ``key`` only when its ``version`` is
     later, so a late-arriving older version never wins.  Each merge writes a new
-    committed version folder (``v=N``); readers use the latest committed one, so
-    a merge that dies half-way leaves the previous version current.
+    version folder (``v=N``, committed by its ``_SUCCESS`` marker); readers and
+    later merges use the latest committed one, so a merge that dies half-way
+    leaves the previous version current and is simply superseded.
     """
     versions = committed_versions(spark, table)
     merged = updates
     if versions:
         current = spark.read.parquet(f"{table}/{versions[-1]}")
         merged = current.unionByName(updates)
-    nxt = int(versions[-1][2:]) + 1 if versions else 1
+    # A folder left by a merge that died is never reused or removed: take the next free number.
+    nxt = max((n for n, _ in _version_folders(spark, table)), default=0) + 1
     return write_table(latest_versions(merged, key, version), f"{table}/v={nxt}")
 
 

@@ -98,3 +98,16 @@ def test_report_context_manager(spark, base_postings):
         assert [tuple(x) for x in r["top_categories"].collect()] == [("IT", 2, 87500.0), ("HR", 1, 60000.0)]
         assert r["enriched"].storageLevel.useMemory
     assert not enriched.storageLevel.useMemory
+
+
+def test_upsert_skips_a_half_written_version(spark, tmp_path):
+    table = str(tmp_path / "current")
+    first = spark.createDataFrame([(1, "External", ts(5), 10.0)], SCHEMA)
+    upsert_latest(spark, table, first, ["job_id", "posting_type"], "posting_updated")
+    # Simulate a merge that died: a version folder with data but no commit marker.
+    (tmp_path / "current" / "v=2").mkdir()
+    (tmp_path / "current" / "v=2" / "part-0.parquet").write_bytes(b"not a finished file")
+    later = spark.createDataFrame([(1, "External", ts(6), 11.0)], SCHEMA)
+    upsert_latest(spark, table, later, ["job_id", "posting_type"], "posting_updated")
+    assert [tuple(r) for r in read_current(spark, table).collect()] == [(1, "External", ts(6), 11.0)]
+    assert (tmp_path / "current" / "v=3" / "_SUCCESS").exists()
