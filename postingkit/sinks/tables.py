@@ -125,3 +125,56 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {table}")
     return spark.read.parquet(f"{table}/{versions[-1]}")
+
+
+# ------------------------------------------------------------- committed attempts
+
+
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Committed ``attempt=*`` subfolders of ``folder`` (with a ``_SUCCESS`` marker), by name."""
+    root, fs = _hadoop_fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("attempt=") and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
+            out.append(f"{folder}/{name}")
+    return sorted(out)
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` under ``folder`` unless a committed copy is already there; return its path.
+
+    Each attempt gets its own ``attempt=<id>`` subfolder, so a retry never removes
+    what an earlier attempt left; readers take the first committed attempt.  Use
+    it for outputs that must be written exactly once per logical unit (a
+    streaming batch, a snapshot) while their content is the same on every attempt.
+    """
+    spark = df.sparkSession
+    done = _committed_attempts(spark, folder)
+    if done:
+        return done[0]
+    path = f"{folder}/attempt={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of the ``<prefix>N`` subfolders of ``root``, ascending."""
+    base, fs = _hadoop_fs(spark, root)
+    if not fs.exists(base):
+        return []
+    nums = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            nums.append(int(name[len(prefix):]))
+    return sorted(nums)
+
+
+def first_committed(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt under ``folder``, or None."""
+    done = _committed_attempts(spark, folder)
+    return done[0] if done else None
