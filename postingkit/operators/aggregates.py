@@ -51,14 +51,19 @@ def group_counts(df: DataFrame, keys: Sequence[str], value: str, *, count_name:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.avg(value).alias(mean_name))
 
 
-def group_distribution(df: DataFrame, key: str, value: str, *, scale: int = 2, accuracy: int = 10000) -> DataFrame:
-    """Per group: min, max, rounded mean and an approximate lower median of ``value``.
+def group_distribution(
+    df: DataFrame, key: str, value: str, *, scale: int = 2, accuracy: int = 10000, exact: bool = False,
+) -> DataFrame:
+    """Per group: min, max, rounded mean and the lower median of ``value``.
 
-    The median is Spark's quantile sketch (``percentile_approx``): an actual value
-    of the group whose rank is within ``n / accuracy`` of ``ceil(n / 2)``.  Its
-    buffer is bounded per group, so a huge group costs no more than a small one.
-    Sorted by the rounded mean, highest first.
+    By default the median is Spark's quantile sketch (``percentile_approx``): an
+    actual value of the group whose rank is within ``n / accuracy`` of
+    ``ceil(n / 2)``.  Its buffer is bounded per group, so a huge group costs no
+    more than a small one.  ``exact=True`` gives the exact lower median (see
+    :func:`group_distribution_exact`).  Sorted by the rounded mean, highest first.
     """
+    if exact:
+        return group_distribution_exact(df, key, value, scale=scale)
     return (
         df.groupBy(key)
         .agg(

@@ -47,6 +47,8 @@ def test_lower_median(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (4, 1, 3, 2)] + [("b", 5.0)], "k string, v double")
     assert sorted(rows(agg.lower_median_exact(df, "k", "v"))) == [("a", 2.0), ("b", 5.0)]
     assert sorted(rows(agg.group_distribution(df, "k", "v").select("k", "median_salary"))) == [("a", 2.0), ("b", 5.0)]
+    exact = agg.group_distribution(df, "k", "v", exact=True).select("k", "median_salary")
+    assert sorted(rows(exact)) == [("a", 2.0), ("b", 5.0)]
 
 
 def test_exact_median_with_repeats_and_null_group(spark):
