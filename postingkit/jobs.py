@@ -31,11 +31,11 @@ AGENCIES = "agencies"
 
 
 def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, POSTINGS)
+    return read_table(spark, tables_dir, POSTINGS, P.POSTINGS_SCHEMA)
 
 
 def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, EXPORTS)
+    return read_table(spark, tables_dir, EXPORTS, E.EXPORTS_SCHEMA)
 
 
 def _enriched(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -89,7 +89,7 @@ def unknown_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw agency names matching no registered agency (ignoring case and spacing), with row counts."""
     distinct = drop_duplicate_rows(_postings(spark, tables_dir).select(*_KEY, "agency"))
     counts = distinct.groupBy("agency").agg(F.count(F.lit(1)).alias("rows"))
-    registry = read_table(spark, tables_dir, AGENCIES).select(
+    registry = read_table(spark, tables_dir, AGENCIES, P.AGENCIES_SCHEMA).select(
         F.lower(collapse_spaces("agency_name")).alias("_name")
     ).distinct()
     named = counts.withColumn("_name", F.lower(collapse_spaces("agency")))

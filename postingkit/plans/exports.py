@@ -21,6 +21,9 @@ from postingkit.operators.cleaning import drop_duplicate_rows
 from postingkit.plans import postings as P
 from postingkit.sources.csv_text import header_names, parse_csv_text
 
+# Stored schema of the export table: one row per delivered CSV file.
+EXPORTS_SCHEMA = "export_id BIGINT, file_name STRING, exported_at TIMESTAMP, content STRING"
+
 # Header fields whose normalized name differs from the table column.
 EXPORT_RENAMES = {"#_of_positions": "num_positions"}
 EXPORT_WIDTH = len(P.POSTING_COLUMNS)

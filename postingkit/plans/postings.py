@@ -47,6 +47,20 @@ POSTING_COLUMNS = (
     "posting_updated", "process_date",
 )
 
+# Stored schema of the raw postings table.
+POSTINGS_SCHEMA = (
+    "job_id BIGINT, agency STRING, posting_type STRING, num_positions INT, business_title STRING, "
+    "civil_service_title STRING, title_code_no STRING, level STRING, job_category STRING, "
+    "full_time_part_time_indicator STRING, career_level STRING, salary_range_from DOUBLE, "
+    "salary_range_to DOUBLE, salary_frequency STRING, work_location STRING, division_work_unit STRING, "
+    "job_description STRING, minimum_qual_requirements STRING, preferred_skills STRING, "
+    "additional_information STRING, residency_requirement STRING, posting_date STRING, post_until STRING, "
+    "posting_updated TIMESTAMP, process_date TIMESTAMP"
+)
+
+# Stored schema of the agency registry.
+AGENCIES_SCHEMA = "agency_id BIGINT, agency_name STRING, agency_code STRING, acronym STRING, active BOOLEAN"
+
 # Rows of the raw postings table that agree on these agree in every column.
 VERSION_KEY = ("job_id", "posting_type", "posting_updated")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -10,10 +11,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: str | StructType | None = None) -> DataFrame:
     """Read table ``name``; Spark fails with ``PATH_NOT_FOUND`` when it is missing.
 
-    Filters and projections applied later reach the Parquet scan, so only the
-    columns and row groups a report needs are read.
+    With ``schema`` (a DDL string or ``StructType``) no inference pass is run and
+    a table whose stored types differ fails at the scan.  Filters and
+    projections applied later reach the Parquet scan, so only the columns and
+    row groups a report needs are read.
     """
-    return spark.read.parquet(table_path(base_dir, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base_dir, name))
