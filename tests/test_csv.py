@@ -20,7 +20,7 @@ def _key(row):
 
 def brute_force_records(content):
     """Every data record of one CSV text as a dict of normalized name -> text or None."""
-    if content.startswith("﻿"):
+    if content.startswith("\ufeff"):
         content = content[1:]
     rows = list(csv.reader(io.StringIO(content, newline="")))
     names = [E.EXPORT_RENAMES.get(snake_case(h), snake_case(h)) for h in rows[0]]
@@ -56,7 +56,7 @@ def test_export_records_match_python_csv(spark, request, which):
 def test_quotes_line_breaks_bom_and_crlf(spark):
     # A made-up two-record file: BOM, upper-case header, CR LF endings, a quoted field
     # holding a comma, doubled quotes and a line break, and an empty (NULL) field.
-    text = '﻿NAME,NOTE,N\r\nann,"say ""hi"", then\r\nleave",1\r\nbob,,2\r\n\r\n'
+    text = '\ufeffNAME,NOTE,N\r\nann,"say ""hi"", then\r\nleave",1\r\nbob,,2\r\n\r\n'
     files = spark.createDataFrame([(7, text)], "id long, content string")
     out = parse_csv_text(files, "content", ["note", "name", "n"], keep=["id"])
     assert [tuple(r) for r in out.collect()] == [(7, 'say "hi", then\r\nleave', "ann", "1"), (7, None, "bob", "2")]
