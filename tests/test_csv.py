@@ -116,3 +116,14 @@ def test_row_digest_equal_exactly_for_equal_rows(spark):
     digests = [r[0] for r in df.select(row_digest(df, ["x", "y", "z"])).collect()]
     assert digests[0] == digests[1] and digests[2] == digests[3] and digests[4] == digests[5]
     assert len({digests[0], digests[2], digests[4], digests[6]}) == 4
+
+
+def test_header_names_match_python_csv(spark, odd_dir):
+    exports = spark.read.parquet(f"{odd_dir}/posting_exports.parquet")
+    want = []
+    for r in exports.collect():
+        text = r["content"][1:] if r["content"].startswith("﻿") else r["content"]
+        header = next(csv.reader(io.StringIO(text, newline="")))
+        want += [(r["export_id"], i + 1, h, snake_case(h)) for i, h in enumerate(header)]
+    got = [tuple(x) for x in E.export_header_names(exports).collect()]
+    assert sorted(got) == sorted(want)
