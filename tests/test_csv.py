@@ -122,7 +122,7 @@ def test_header_names_match_python_csv(spark, odd_dir):
     exports = spark.read.parquet(f"{odd_dir}/posting_exports.parquet")
     want = []
     for r in exports.collect():
-        text = r["content"][1:] if r["content"].startswith("﻿") else r["content"]
+        text = r["content"][1:] if r["content"].startswith("\ufeff") else r["content"]
         header = next(csv.reader(io.StringIO(text, newline="")))
         want += [(r["export_id"], i + 1, h, snake_case(h)) for i, h in enumerate(header)]
     got = [tuple(x) for x in E.export_header_names(exports).collect()]
