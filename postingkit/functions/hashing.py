@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 
 def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
-    """SHA-256 (hex) of the typed values of ``columns``, independent of session settings.
+    """SHA-256 of the typed values of ``columns`` as 32 bytes, independent of session settings.
 
     Values are serialized as JSON with fixed options (NULL fields omitted, which
     is unambiguous since every row has the same fields; timestamps in UTC to the
@@ -28,4 +28,4 @@ def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
         F.struct(*parts),
         {"ignoreNullFields": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
     )
-    return F.sha2(body, 256)
+    return F.unhex(F.sha2(body, 256))

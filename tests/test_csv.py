@@ -113,7 +113,8 @@ def test_row_digest_equal_exactly_for_equal_rows(spark):
     rows = [(1.0, None, "a"), (1.0, None, "a"), (float("nan"), None, "a"), (float("nan"), None, "a"),
             (-0.0, "x", None), (0.0, "x", None), (1.0, "", "a")]
     df = spark.createDataFrame(rows, "x double, y string, z string")
-    digests = [r[0] for r in df.select(row_digest(df, ["x", "y", "z"])).collect()]
+    digests = [bytes(r[0]) for r in df.select(row_digest(df, ["x", "y", "z"])).collect()]
+    assert all(len(d) == 32 for d in digests)
     assert digests[0] == digests[1] and digests[2] == digests[3] and digests[4] == digests[5]
     assert len({digests[0], digests[2], digests[4], digests[6]}) == 4
 
