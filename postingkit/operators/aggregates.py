@@ -211,11 +211,6 @@ def top_per_group(
     return kept
 
 
-def latest_anchor(df: DataFrame, date_col: str) -> DataFrame:
-    """One row holding the latest ``date_col`` (NULL for an empty input) as ``_anchor``."""
-    return df.agg(F.max(date_col).alias("_anchor"))
-
-
 def trailing_mean(
     df: DataFrame,
     key: str,
@@ -229,13 +224,13 @@ def trailing_mean(
 ) -> DataFrame:
     """Mean of ``value`` per group over rows dated on or after ``as_of`` minus ``months``.
 
-    With no ``as_of`` the anchor is the latest date of the whole input.  The rows
-    are first reduced to exact sums per ``(key, date)`` -- one scan, one partial
-    aggregate -- and both the anchor and the means come from that small result
-    (Spark reuses its shuffle), so nothing is collected to the driver and the
-    table is read once.  The one-row anchor is broadcast (one row by
-    construction).  An empty input gives an empty result; groups with no recent
-    row are absent.  Sorted by the mean, highest first.
+    With no ``as_of`` the anchor is the latest date of the whole input, a scalar
+    subquery: Spark evaluates it once and uses the value in the filter, with no
+    join and nothing collected by the caller.  The rows are first reduced to
+    exact sums per ``(key, date)`` with a partial aggregate, and both the anchor
+    and the means come from that small result.  An empty input gives an empty
+    result; groups with no recent row are absent.  Sorted by the mean, highest
+    first.
     """
     if as_of is not None:
         day = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
@@ -244,8 +239,8 @@ def trailing_mean(
         F.count(exact_decimal(value)).alias("_n"), F.sum(exact_decimal(value)).alias("_sum")
     )
     if as_of is None:
-        anchor = latest_anchor(daily, date_col).select(months_before("_anchor", months).alias("_cutoff"))
-        daily = daily.join(F.broadcast(anchor), F.col(date_col) >= F.col("_cutoff"), "inner")
+        anchor = daily.agg(F.max(date_col)).scalar()
+        daily = daily.where(F.col(date_col) >= months_before(anchor, months))
     return (
         daily.groupBy(key)
         .agg(ratio_half_up(F.sum("_sum"), F.sum("_n"), scale).alias(out))
