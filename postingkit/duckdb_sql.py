@@ -309,3 +309,13 @@ SELECT job_id, posting_type, count(*) AS versions, min(posting_updated) AS first
        max(salary_range_to) FILTER (WHERE d = 1) AS last_salary_to
 FROM r GROUP BY job_id, posting_type
 """
+
+LATE_LOADS_BY_AGENCY = """
+WITH d AS (SELECT DISTINCT job_id, posting_type, posting_updated, agency, process_date FROM postings)
+SELECT agency, CAST(date_trunc('month', CAST(process_date AS DATE)) AS DATE) AS load_month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(process_date) - epoch_us(posting_updated) > 30 * 86400000000) AS late_rows,
+       count(*) FILTER (WHERE epoch_us(process_date) - epoch_us(posting_updated) > 30 * 86400000000)
+         / count(*) AS late_share
+FROM d GROUP BY 1, 2
+"""

@@ -315,6 +315,20 @@ def posting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_loads_by_agency(spark: SparkSession, tables_dir: str, min_delay_days: int = 30) -> DataFrame:
+    """Per agency and load month: distinct posting rows loaded, how many were loaded more than
+    ``min_delay_days`` after their update time, and that share (raw rows, no cleaning)."""
+    rows = drop_duplicate_rows(_postings(spark, tables_dir).select(*_KEY, "agency", "process_date"))
+    delay = F.unix_micros("process_date") - F.unix_micros("posting_updated")
+    late = delay > F.lit(int(min_delay_days) * 86_400_000_000)
+    # The UTC calendar day of the load, independent of the session time zone.
+    load_day = F.date_from_unix_date(F.floor(F.unix_micros("process_date") / F.lit(86_400_000_000)).cast("int"))
+    counted = rows.groupBy("agency", F.trunc(load_day, "month").alias("load_month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows")
+    )
+    return counted.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
 # ------------------------------------------------------------------------ exports
 
 

@@ -49,6 +49,7 @@ CHECKS = {
     "salary_by_category_and_frequency": (jobs.salary_by_category_and_frequency,
                                          sql.SALARY_BY_CATEGORY_AND_FREQUENCY),
     "posting_revisions": (jobs.posting_revisions, sql.POSTING_REVISIONS),
+    "late_loads_by_agency": (jobs.late_loads_by_agency, sql.LATE_LOADS_BY_AGENCY),
 }
 
 
