@@ -73,7 +73,7 @@ enriched AS (SELECT *, {_RANK} AS edu_rank FROM labelled)
 """
 
 _TOKENS_CTE = _ENRICHED_CTE + """,
-split AS (SELECT job_id, posting_type, posting_updated, job_category, work_location, avg_salary,
+split AS (SELECT job_id, posting_type, posting_updated, job_category, work_location, salary_frequency, avg_salary,
                  unnest(string_split_regex(lower(preferred_skills), '[,;/|]+')) AS raw_skill
           FROM enriched WHERE preferred_skills IS NOT NULL),
 cleaned AS (SELECT * EXCLUDE (raw_skill),
@@ -319,3 +319,10 @@ SELECT agency, CAST(date_trunc('month', CAST(process_date AS DATE)) AS DATE) AS
          / count(*) AS late_share
 FROM d GROUP BY 1, 2
 """
+
+SKILL_SALARY_BY_FREQUENCY = _TOKENS_CTE + """
+SELECT skill, salary_frequency, count(*) AS occurrences,
+       count(DISTINCT (job_id, posting_type, posting_updated)) AS postings,
+       avg(avg_salary) AS mean_salary
+FROM tokens GROUP BY skill, salary_frequency
+"""

@@ -302,6 +302,21 @@ def salary_by_category_and_frequency(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def skill_salary_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per skill and pay unit: token occurrences, distinct postings and mean salary over all
+    clean postings, so Annual, Hourly and Daily pay are never averaged together."""
+    df = _enriched(spark, tables_dir, "preferred_skills", "salary_frequency")
+    tokens = P.skill_tokens(df, keep=[*_KEY, "salary_frequency", "avg_salary"])
+    per_posting = tokens.groupBy("skill", "salary_frequency", *_KEY).agg(
+        F.count(F.lit(1)).alias("_occ"), F.sum("avg_salary").alias("_sum")
+    )
+    return per_posting.groupBy("skill", "salary_frequency").agg(
+        F.sum("_occ").alias("occurrences"),
+        F.count(F.lit(1)).alias("postings"),
+        (F.sum("_sum") / F.sum("_occ")).alias("mean_salary"),
+    )
+
+
 def posting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revision history per (job_id, posting_type): versions, first and last update, and the
     upper salary bound of the first and the last version (raw rows, no cleaning)."""

@@ -50,6 +50,7 @@ CHECKS = {
                                          sql.SALARY_BY_CATEGORY_AND_FREQUENCY),
     "posting_revisions": (jobs.posting_revisions, sql.POSTING_REVISIONS),
     "late_loads_by_agency": (jobs.late_loads_by_agency, sql.LATE_LOADS_BY_AGENCY),
+    "skill_salary_by_frequency": (jobs.skill_salary_by_frequency, sql.SKILL_SALARY_BY_FREQUENCY),
 }
 
 
