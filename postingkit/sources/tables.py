@@ -21,3 +21,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: str | Stru
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def read_table_stream(
+    spark: SparkSession, path: str, schema: str | StructType, *, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parquet files arriving under ``path`` (a folder or glob) as a streaming DataFrame.
+
+    A streaming file source needs its schema upfront.  Files are taken in the
+    order they appear; ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)
