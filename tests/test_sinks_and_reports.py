@@ -73,15 +73,17 @@ def test_postings_report_returns_enriched_and_six_kpis(spark, small_dir):
     assert [tuple(r) for r in out["top_categories"].collect()] == [tuple(r) for r in again["top_categories"].collect()]
 
 
-def test_csv_report_from_files(spark, tmp_path, small_dir):
-    exports = spark.read.parquet(f"{small_dir}/posting_exports.parquet").collect()
+def test_csv_report_from_files(spark, tmp_path, odd_dir):
+    exports = spark.read.parquet(f"{odd_dir}/posting_exports.parquet").collect()
     for r in exports:
         (tmp_path / f"export_{r['export_id']}.csv").write_text(r["content"], encoding="utf-8")
     out = R.csv_report(spark, str(tmp_path))
     from postingkit.plans import exports as E
 
-    want = E.export_enriched(spark.read.parquet(f"{small_dir}/posting_exports.parquet"))
-    assert out["enriched"].count() == want.count()
+    want = E.export_enriched(spark.read.parquet(f"{odd_dir}/posting_exports.parquet"))
+    cols = ["job_id", "posting_type", "posting_updated", "posting_date", "avg_salary", "education_level"]
+    assert sorted(map(tuple, out["enriched"].select(*cols).collect()), key=str) == sorted(
+        map(tuple, want.select(*cols).collect()), key=str)
 
 
 def test_kpi_bundle_rows(spark, base_postings):
