@@ -111,17 +111,34 @@ def median_within_bracket(df: DataFrame, bracket: DataFrame, key: str, value: st
 
     Rows are reduced to distinct ``(key, value, count)``; counts below ``_lo``
     give the rank offset, and only the distinct values inside the bracket meet
-    in a window that walks their running counts to the target rank.
+    in a window that walks their running counts to the target rank.  A group
+    whose bracket missed its target (the sketch's guarantee says none will) is
+    answered by the same walk over all of its distinct values, so the result is
+    exact in every case.
     """
     counts = _value_counts(df, key, value)
-    tagged = _join_on_key(counts, bracket.select(key, "_target", "_lo", "_hi"), key)
-    below = tagged.where(F.col(value) < F.col("_lo")).groupBy(key).agg(F.sum("_n").alias("_below"))
-    inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    inside = _join_on_key(inside, below, key, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    targets = bracket.where(F.col("_target") > 0).select(key, "_target", "_lo", "_hi")
+    tagged = _join_on_key(counts, targets, key)
+    under = F.col(value) < F.col("_lo")
+    within = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
+    status = tagged.groupBy(key).agg(
+        F.coalesce(F.sum(F.when(under, F.col("_n"))), F.lit(0)).alias("_below"),
+        F.coalesce(F.sum(F.when(within, F.col("_n"))), F.lit(0)).alias("_inside"),
+        F.first("_target").alias("_t"),
+    ).withColumn("_held", (F.col("_below") < F.col("_t")) & (F.col("_t") <= F.col("_below") + F.col("_inside")))
+    held = status.where("_held").select(key, "_below")
+    missed = status.where(~F.col("_held")).select(key, F.lit(0).cast("long").alias("_below"))
+    inside = _join_on_key(tagged.where(within), held, key)
+    everything = _join_on_key(tagged, missed, key)
+    return _walk_to_target(inside, key, value, out).unionByName(_walk_to_target(everything, key, value, out))
+
+
+def _walk_to_target(rows: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Rows ``(key, value, _n, _below, _target)``: the value whose running count reaches the target."""
     running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_upto", F.col("_below") + F.sum("_n").over(running))
+    ranked = rows.withColumn("_upto", F.col("_below") + F.sum("_n").over(running))
     hit = (F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_n") < F.col("_target"))
-    return ranked.where(hit).select(key, F.col(value).alias(out))
+    return ranked.where(hit & (F.col("_n") > 0)).select(key, F.col(value).alias(out))
 
 
 def lower_median_exact(

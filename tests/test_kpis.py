@@ -130,3 +130,12 @@ def test_exact_median_on_large_skewed_groups(spark):
         return float(xs[(len(xs) + 1) // 2 - 1])
 
     assert got == {"hot": lower_median(hot), "cold": lower_median(cold), None: lower_median(ties)}
+
+
+def test_exact_median_fallback_when_bracket_misses(spark):
+    # A made-up bracket that misses on purpose: the fallback must still find the exact median.
+    df = spark.createDataFrame([("a", float(v)) for v in range(1, 12)] + [("b", 5.0), ("b", 7.0)], "k string, v double")
+    bracket = spark.createDataFrame([("a", 6, 9.0, 10.0), ("b", 1, 5.0, 7.0)],
+                                    "k string, _target long, _lo double, _hi double")
+    got = sorted(rows(agg.median_within_bracket(df, bracket, "k", "v")))
+    assert got == [("a", 6.0), ("b", 5.0)]
