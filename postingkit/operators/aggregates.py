@@ -146,10 +146,11 @@ def lower_median_exact(
 ) -> DataFrame:
     """Exact lower median of ``value`` per group: the value at rank ``ceil(n/2)``.
 
-    No task ever holds a whole group: a sketch brackets the median
-    (:func:`median_bracket`) and only the distinct values inside the bracket --
-    about ``2 * band / accuracy`` of a group -- reach one window partition
-    (:func:`median_within_bracket`).  The small per-group tables are joined
+    A sketch brackets the median (:func:`median_bracket`) and only the distinct
+    values inside the bracket -- about ``2 * band / accuracy`` of a group -- reach
+    one window partition (:func:`median_within_bracket`).  Only a group whose
+    bracket missed, which the sketch's error bound rules out, would be walked
+    whole; the answer is exact either way.  The small per-group tables are joined
     back; Spark broadcasts them when runtime statistics show they are small and
     splits a skewed join otherwise.
     """
