@@ -1,6 +1,8 @@
 """Property tests: text rules on Spark agree with plain-Python versions on random input."""
 
 import calendar
+import csv
+import io
 import datetime as dt
 import re
 
@@ -124,3 +126,39 @@ def test_city_filter_matches_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, work_location string")
     got = sorted(r[0] for r in P.in_city(df).collect())
     assert got == [i for i, t in enumerate(texts) if py_in_city(t)]
+
+
+COLUMNS = ["Job ID", "Business Title", "Preferred Skills", "Posting Date"]
+field_text = st.text(alphabet='ab ,"\n\r\tX-1', max_size=12)
+
+
+@st.composite
+def csv_files(draw):
+    """A made-up CSV file: random fields, header case, line endings and byte-order mark."""
+    rows = draw(st.lists(st.lists(field_text, min_size=len(COLUMNS), max_size=len(COLUMNS)), min_size=1, max_size=6))
+    header = [draw(st.sampled_from([c, c.upper(), c.lower()])) for c in COLUMNS]
+    order = draw(st.permutations(range(len(COLUMNS))))
+    ending = draw(st.sampled_from(["\n", "\r\n"]))
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator=ending, quoting=csv.QUOTE_MINIMAL)
+    writer.writerow([header[i] for i in order])
+    for r in rows:
+        writer.writerow([r[i] for i in order])
+    bom = draw(st.booleans())
+    return ("\ufeff" if bom else "") + out.getvalue(), rows
+
+
+@SETTINGS
+@given(st.lists(csv_files(), min_size=1, max_size=4))
+def test_csv_parsing_round_trips(spark, files):
+    from postingkit.functions.text import snake_case
+    from postingkit.sources.csv_text import parse_csv_text
+
+    names = [snake_case(c) for c in COLUMNS]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(files)], "id int, content string")
+    got = sorted((tuple(r) for r in parse_csv_text(df, "content", names, keep=["id"]).collect()), key=repr)
+    want = sorted(
+        (tuple([i, *[(v if v != "" else None) for v in row]]) for i, (_, rows) in enumerate(files) for row in rows),
+        key=repr,
+    )
+    assert got == want
