@@ -113,7 +113,7 @@ def _headers(files: DataFrame, content_col: str, keep: Sequence[str], width: int
     raw = split.select("*", csv_split(F.try_element_at("_records", F.lit(1))).alias("_header"))
     named = raw.select("*", normalized_header(F.col("_header"), renames).alias("_names"))
     error = header_collision_error(F.col("_header"), F.col("_names"), F.col("_source"))
-    return named.select(*keep, "_records", "_header", F.coalesce(error, F.col("_names")).alias("_names"))
+    return named.select(*keep, "_source", "_records", "_header", F.coalesce(error, F.col("_names")).alias("_names"))
 
 
 def header_names(files: DataFrame, id_col: str, content_col: str, *, width: int,
@@ -149,7 +149,8 @@ def parse_csv_text(
     Output: the ``keep`` columns of the file's row, then ``columns`` as strings,
     found by normalized header name (a column the header lacks is NULL).  Data
     records are parsed as their first ``width`` fields (default ``len(columns)``);
-    a requested column beyond that position is NULL.  Repeated records
+    a file whose header puts a requested column beyond that position fails the
+    job with a message naming the column and the file.  Repeated records
     stay.  ``source_col`` names the file in collision errors (default: first of
     ``keep``).
     """
@@ -157,7 +158,18 @@ def parse_csv_text(
     source = F.col(source_col or (keep[0] if keep else content_col))
     checked = _headers(files, content_col, keep, width, renames, source)
     positions = F.array(*[F.array_position(F.col("_names"), F.lit(c)).cast("int") for c in columns])
-    with_pos = checked.select(*keep, "_records", positions.alias("_pos"))
+    beyond = F.filter(F.arrays_zip(positions.alias("p"), F.array(*[F.lit(c) for c in columns]).alias("c")),
+                      lambda x: x["p"] > width)
+    too_wide = F.when(
+        F.size(beyond) > 0,
+        F.raise_error(F.concat(
+            F.lit("CSV column '"), F.try_element_at(beyond, F.lit(1))["c"], F.lit("' is at position "),
+            F.try_element_at(beyond, F.lit(1))["p"].cast("string"), F.lit(f" of the header, beyond the {width} "),
+            F.lit("fields parsed per record, in "), F.col("_source").cast("string"),
+            F.lit("; pass a larger width"),
+        )),
+    )
+    with_pos = checked.select(*keep, "_records", F.coalesce(too_wide, positions).alias("_pos"))
     # Records are parsed and their fields put in ``columns`` order inside the
     # generator: its outputs are then plain columns, so later filters (cleaning)
     # can neither be pushed into -- and repeat -- the parse nor inflate the

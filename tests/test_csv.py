@@ -128,3 +128,11 @@ def test_header_names_match_python_csv(spark, odd_dir):
         want += [(r["export_id"], i + 1, h, snake_case(h)) for i, h in enumerate(header)]
     got = [tuple(x) for x in E.export_header_names(exports).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_requested_column_beyond_width_fails_loudly(spark):
+    files = spark.createDataFrame([(1, "A,Extra,B\n1,x,2\n")], "id long, content string")
+    with pytest.raises(Exception, match="'b' is at position 3"):
+        parse_csv_text(files, "content", ["a", "b"], keep=["id"]).collect()
+    wide = parse_csv_text(files, "content", ["a", "b"], keep=["id"], width=3)
+    assert [tuple(r) for r in wide.collect()] == [(1, "1", "2")]
