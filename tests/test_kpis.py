@@ -139,3 +139,28 @@ def test_exact_median_fallback_when_bracket_misses(spark):
                                     "k string, _target long, _lo double, _hi double")
     got = sorted(rows(agg.median_within_bracket(df, bracket, "k", "v")))
     assert got == [("a", 6.0), ("b", 5.0)]
+
+
+@pytest.mark.parametrize("name", ["salary_distribution_exact", "top_skills_per_category", "agency_salary_summary",
+                                  "export_top_categories", "recent_salary_by_agency"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, odd_dir, name):
+    from postingkit import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(rows(getattr(jobs, name)(spark, odd_dir)), key=str)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(rows(getattr(jobs, name)(spark, odd_dir)), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
+
+
+def test_missing_tables_folder_fails(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from postingkit import jobs
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.top_categories(spark, str(tmp_path / "nowhere")).collect()
