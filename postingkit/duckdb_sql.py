@@ -22,13 +22,13 @@ def _date(c: str) -> str:
 
 
 def _mean2(x: str) -> str:
-    """Exact mean of ``x`` (each value at 10 decimal places), rounded half up to 2 places."""
-    s = f"sum(CAST(round(CAST({x} AS DECIMAL(30,10)) * 10000000000) AS HUGEINT))"
-    n = "count(" + x + ")"
-    up = f"({s} * 2 + {n} * 100000000)"
-    down = f"({s} * 2 - {n} * 100000000)"
-    q = f"(2 * {n} * 100000000)"
-    return f"(CAST(CASE WHEN {s} >= 0 THEN {up} // {q} ELSE -((-{down}) // {q}) END AS DOUBLE) / 100.0)"
+    """Mean of ``x`` as the nearest double to the exact quotient, rounded half up on its shortest decimal form."""
+    whole = f"sum(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,16)))"
+    digits = f"replace(CAST(CAST({whole} AS DECIMAL(38,16)) AS VARCHAR), '.', '')"
+    units = f"CAST({digits} AS HUGEINT) // count({x})"
+    text = f"lpad(CAST({units} AS VARCHAR), 38, '0')"
+    mean = f"CAST({text}[:-17] || '.' || {text}[-16:] AS DOUBLE)"
+    return f"CAST(round(CAST(CAST({mean} AS VARCHAR) AS DECIMAL(38,16)), 2) AS DOUBLE)"
 
 
 def _present(c: str) -> str:

@@ -28,30 +28,34 @@ def round_half_up(value: str | Column, scale: int = 2) -> Column:
 
 
 def exact_decimal(value: str | Column) -> Column:
-    """A double as its shortest decimal form to 10 places; infinities and NaN give NULL."""
-    return _col(value).cast("double").try_cast("decimal(30,10)")
+    """A double as its shortest decimal form to 16 places; NULL from 1e14 on, and for infinities and NaN."""
+    return _col(value).cast("double").try_cast("decimal(30,16)")
 
 
-def ratio_half_up(total: str | Column, count: str | Column, scale: int = 2) -> Column:
-    """``total / count`` for an exact decimal total, rounded half up to ``scale`` places, as a double.
+def exact_sum(value: str | Column) -> Column:
+    """Aggregate: the exact sum of the values that :func:`exact_decimal` can hold; zero without any."""
+    return F.coalesce(F.sum(exact_decimal(value)), F.lit(0).cast("decimal(38,16)"))
 
-    The quotient is carried to 18 places before rounding, far below where a
-    second rounding could move the result.  A zero count gives NULL.
-    """
-    n = _col(count)
-    return F.when(n > 0, F.round(_col(total).cast("decimal(38,18)") / n, scale).cast("double"))
 
+def beyond_sum(value: str | Column) -> Column:
+    """Aggregate: the sum in double precision of the values that :func:`exact_sum` leaves out."""
+    number = _col(value).cast("double")
+    return F.coalesce(F.sum(F.when(exact_decimal(value).isNull(), number)), F.lit(0.0))
 
-def mean_half_up(value: str | Column, scale: int = 2) -> Column:
-    """Aggregate: the exact mean of ``value``, rounded half up to ``scale`` places, as a double.
 
-    Each double enters the sum as its shortest decimal form (to 10 places), and
-    the sum is exact decimal arithmetic, so the result does not depend on the
-    order rows are added in -- partitioning cannot move a mean that sits exactly
-    on a half-cent.  Values that do not fit (infinities) are left out.
+def mean_of_sums(exact: str | Column, beyond: str | Column, count: str | Column) -> Column:
+    """The mean from both sums and the number of values, as a double; NULL for no value.
+
+    Only the last step leaves decimal arithmetic, so the order of rows can't move
+    the mean unless a value was beyond the decimal range.
     """
-    exact = exact_decimal(value)
-    return ratio_half_up(F.sum(exact), F.count(exact), scale)
+    e, b, n = _col(exact), _col(beyond), _col(count)
+    return F.when(n > 0, F.when(b == 0, (e / n).cast("double")).otherwise((e.cast("double") + b) / n))
+
+
+def mean_half_up(value: str | Column, scale: int = 2) -> Column:
+    """Aggregate: the mean of all of ``value``, rounded half up to ``scale`` places once."""
+    return round_half_up(mean_of_sums(exact_sum(value), beyond_sum(value), F.count(_col(value))), scale)
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingkit.functions.dates import months_before
-from postingkit.functions.numbers import exact_decimal, mean_half_up, pearson, ratio_half_up
+from postingkit.functions.numbers import mean_half_up, pearson
 
 
 def _asc(c: str) -> Column:
@@ -243,27 +243,17 @@ def trailing_mean(
     """Mean of ``value`` per group over rows dated on or after ``as_of`` minus ``months``.
 
     With no ``as_of`` the anchor is the latest date of the whole input, a scalar
-    subquery: Spark evaluates it once and uses the value in the filter, with no
-    join and nothing collected by the caller.  The rows are first reduced to
-    exact sums per ``(key, date)`` with a partial aggregate, and both the anchor
-    and the means come from that small result.  An empty input gives an empty
-    result; groups with no recent row are absent.  Sorted by the mean, highest
-    first.
+    subquery: Spark evaluates it once, in a scan of the dates alone, and uses the
+    value in the filter.  An empty input gives an empty result; groups with no
+    recent row are absent.  Sorted by the mean, highest first.
     """
-    if as_of is not None:
-        day = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
-        df = df.where(F.col(date_col) >= months_before(day, months))
-    daily = df.groupBy(key, date_col).agg(
-        F.count(exact_decimal(value)).alias("_n"), F.sum(exact_decimal(value)).alias("_sum")
-    )
     if as_of is None:
-        anchor = daily.agg(F.max(date_col)).scalar()
-        daily = daily.where(F.col(date_col) >= months_before(anchor, months))
-    return (
-        daily.groupBy(key)
-        .agg(ratio_half_up(F.sum("_sum"), F.sum("_n"), scale).alias(out))
-        .orderBy(F.col(out).desc_nulls_last(), _asc(key))
-    )
+        day = df.agg(F.max(date_col)).scalar()
+    else:
+        day = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
+    recent = df.where(F.col(date_col) >= months_before(day, months))
+    means = recent.groupBy(key).agg(mean_half_up(value, scale).alias(out))
+    return means.orderBy(F.col(out).desc_nulls_last(), _asc(key))
 
 
 def top_terms(df: DataFrame, term: str, value: str, *, k: int = 10, out: str = "skill_val", scale: int = 2) -> DataFrame:

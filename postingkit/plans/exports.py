@@ -34,6 +34,8 @@ _TYPES = {
     "salary_range_from": "double",
     "salary_range_to": "double",
 }
+# Spark's cast alone would also take "100d", "0x1p3" and "Infinity" for numbers.
+_NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 _TIMESTAMPS = ("posting_updated", "process_date")
 
 
@@ -48,7 +50,7 @@ def type_posting_fields(records: DataFrame) -> DataFrame:
     ``NaN`` salary text gives NaN; timestamps are read as UTC instants.  All other
     fields stay text exactly.
     """
-    typed = {c: F.col(c).try_cast(t) for c, t in _TYPES.items()}
+    typed = {c: F.when(F.trim(c).rlike(_NUMBER), F.col(c).try_cast(t)) for c, t in _TYPES.items()}
     typed.update({c: parse_utc_timestamp(c) for c in _TIMESTAMPS})
     return records.withColumns(typed)
 

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postingkit.plans import exports as E
 from postingkit.plans import postings as P
@@ -32,19 +33,32 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         df.unpersist()
 
 
+#: What the KPIs read of an enriched table.
+KPI_COLUMNS = frozenset({
+    "job_id", "posting_type", "posting_updated", "job_category", "agency", "business_title", "posting_date",
+    "avg_salary", "edu_rank", "work_location", "preferred_skills",
+})
+
+
+def write_sorted(df: DataFrame, path: str) -> DataFrame:
+    """Write a sorted table and return it in the same order, which Parquet files alone don't keep."""
+    stored = write_table(df.withColumn("_order", F.monotonically_increasing_id()), path)
+    return stored.orderBy("_order").drop("_order")
+
+
 def kpi_report(enriched: DataFrame, out_dir: str, *, parallel: int = 6) -> dict[str, DataFrame]:
     """Write the enriched table and its six KPI tables under ``out_dir``.
 
-    The enriched table is written first, which fills the cache; the six KPIs
-    then run as concurrent Spark jobs (up to ``parallel`` at once) over the
-    cached table.  Returns the stored tables, keyed ``enriched`` and by KPI name.
+    The enriched table is written first; the columns that KPIs need are then cached
+    from the stored copy, without the long texts, and the six KPIs run as concurrent
+    Spark jobs (up to ``parallel`` at once).  Returns the stored tables, keyed
+    ``enriched`` and by KPI name, the KPI tables in their order.
     """
-    results: dict[str, DataFrame] = {}
-    with cached(enriched) as table:
-        results["enriched"] = write_table(table, f"{out_dir}/enriched")
+    results = {"enriched": write_table(enriched, f"{out_dir}/enriched")}
+    with cached(results["enriched"].select(*[c for c in enriched.columns if c in KPI_COLUMNS])) as table:
         kpis = P.kpis(table)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = {name: pool.submit(write_table, kpi, f"{out_dir}/{name}") for name, kpi in kpis.items()}
+            futures = {name: pool.submit(write_sorted, kpi, f"{out_dir}/{name}") for name, kpi in kpis.items()}
             for name, future in futures.items():
                 results[name] = future.result()
     return results

@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 
 from postingkit.functions.text import snake_case_column
 
-# One CSV record: unquoted runs without LF, or double-quoted sections holding anything.
-RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+")++'
+# One CSV record: fields and commas. A field that starts with a quote runs to the closing one; others end at a comma or LF.
+RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"\n][^,\n]*+|,)++'
 BYTE_ORDER_MARK = "\ufeff"
 
 

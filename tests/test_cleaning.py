@@ -1,4 +1,4 @@
-"""Cleaning: the five behaviours the original job tested, plus edge cases."""
+"""Cleaning rules and CSV parsing, case by case."""
 
 import datetime as dt
 
@@ -9,33 +9,21 @@ from postingkit.plans import postings as P
 from postingkit.sources.csv_text import parse_csv_text
 
 
-def test_normalize_header_name(spark):
-    files = spark.createDataFrame([(1, "Job ID\n1\n")], "id long, content string")
-    out = parse_csv_text(files, "content", ["job_id"], keep=["id"])
-    assert "job_id" in out.columns
-    assert out.first()["job_id"] == "1"
+def test_each_rule_drops_its_own_rows(spark):
+    good = ("2020-02-29", "until filled", 10.0, 10.0, "kept")
+    bad = [("2020-02-30", None, 1.0, 2.0, "no such day"), (None, None, 1.0, 2.0, "no day"),
+           ("2020-01-01", None, None, 2.0, "no lower bound"), ("2020-01-01", None, 1.0, float("nan"), "no upper bound"),
+           ("2020-01-01", None, 2.0, 1.0, "inverted")]
+    out = P.clean_postings(_rows(spark, [good, *bad, good])).collect()
+    assert [tuple(r) for r in out] == [(dt.date(2020, 2, 29), None, 10.0, 10.0, "kept")]
 
 
-def test_clean_drops_inverted_salary_range(spark, base_postings):
-    bad = base_postings.limit(1).withColumn("salary_range_to", F.col("salary_range_from") - 1)
-    assert P.clean_postings(base_postings.union(bad)).count() == 3
-
-
-def test_clean_drops_missing_posting_date(spark, base_postings):
-    df = base_postings.withColumn(
-        "posting_date", F.when(F.col("job_category") == "IT", None).otherwise(F.col("posting_date"))
-    )
-    assert P.clean_postings(df).count() == 1
-
-
-def test_midpoint_of_engineer(spark, base_postings):
-    out = P.enriched_postings(base_postings)
-    assert out.where(F.col("business_title") == "Engineer").first()["avg_salary"] == 70000
-
-
-def test_education_labels_present(spark, base_postings):
-    labels = {r[0] for r in P.enriched_postings(base_postings).select("education_level").collect()}
-    assert {"Bachelors", "Masters"} <= labels
+def test_stray_quotes_stay_in_their_record(spark):
+    content = 'Job ID,Business Title\n1,5" pipe\n2,6" pipe\n3,"a ""b"",\nc"\n'
+    files = spark.createDataFrame([(1, content)], "id long, content string")
+    out = parse_csv_text(files, "content", ["job_id", "business_title"], keep=["id"])
+    assert sorted((r["job_id"], r["business_title"]) for r in out.collect()) == [
+        ("1", '5" pipe'), ("2", '6" pipe'), ("3", 'a "b",\nc')]
 
 
 def _rows(spark, rows):

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postingkit.operators import aggregates as agg
+from postingkit.functions.numbers import mean_half_up
 from postingkit.plans import postings as P
 from postingkit.plans import sql_kpis as S
 
@@ -21,18 +23,27 @@ def rows(df):
 
 def test_base_kpis(enriched):
     k = P.kpis(enriched)
-    assert rows(k["top_categories"]) == [("IT", 2, 87500.0), ("HR", 1, 60000.0)]
+    assert rows(k["top_categories"]) == [("Engineering", 3, 64000.17), ("Legal", 1, 120000.0), (None, 1, 32000.0)]
     assert rows(k["salary_distribution"]) == [
-        ("IT", 70000.0, 105000.0, 87500.0, 70000.0),
-        ("HR", 60000.0, 60000.0, 60000.0, 60000.0),
+        ("Legal", 120000.0, 120000.0, 120000.0, 120000.0),
+        ("Engineering", 50000.0, 80000.5, 64000.17, 62000.0),
+        (None, 32000.0, 32000.0, 32000.0, 32000.0),
     ]
-    assert k["education_salary_corr"].first()[0] == pytest.approx(0.977356, abs=1e-6)
-    assert rows(k["top_posting_per_agency"]) == [("Agency1", "Senior Engineer", 105000.0), ("Agency2", "HR Manager", 60000.0)]
-    assert rows(k["recent_salary_by_agency"]) == [("Agency1", 87500.0), ("Agency2", 60000.0)]
+    expected = np.corrcoef([5, 4, 1, 6], [80000.5, 62000, 50000, 120000])[0, 1]
+    assert k["education_salary_corr"].first()[0] == pytest.approx(expected)
+    assert rows(k["top_posting_per_agency"]) == [("Parks", "Counsel", 120000.0), ("Transit", "Bridge Inspector", 80000.5)]
+    assert rows(k["recent_salary_by_agency"]) == [("Parks", 85000.0), ("Transit", 62000.0)]
     assert rows(k["top_skills"]) == [
-        ("kafka", 105000.0), ("spark", 87500.0), ("python", 70000.0), ("communication", 60000.0), ("leadership", 60000.0),
+        ("negotiation", 120000.0), ("autocad", 80000.5), ("welding", 65000.25), ("climbing", 50000.0),
     ]
-    assert rows(P.category_chart_series(enriched)) == [("IT", 2), ("HR", 1)]
+    assert rows(P.category_chart_series(enriched)) == [("Engineering", 3), ("Legal", 1), (None, 1)]
+
+
+def test_means_are_rounded_once_and_leave_nothing_out(spark):
+    data = [("a", 133907.04499999998), ("b", 32774.895), ("c", 1e21), ("c", 2.0), ("d", 9e19), ("d", 9e19), ("e", None)]
+    df = spark.createDataFrame(data, "k string, v double")
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_half_up("v").alias("m")).collect()}
+    assert got == {"a": 133907.04, "b": 32774.9, "c": 5e20, "d": 9e19, "e": None}
 
 
 def test_sql_kpis_agree_with_dataframe_kpis(spark, enriched):

@@ -97,7 +97,8 @@ def test_kpi_bundle_rows(spark, base_postings):
 def test_report_context_manager(spark, base_postings):
     enriched = P.enriched_postings(base_postings)
     with R.report(enriched) as r:
-        assert [tuple(x) for x in r["top_categories"].collect()] == [("IT", 2, 87500.0), ("HR", 1, 60000.0)]
+        assert [tuple(x) for x in r["top_categories"].collect()] == [
+            ("Engineering", 3, 64000.17), ("Legal", 1, 120000.0), (None, 1, 32000.0)]
         assert r["enriched"].storageLevel.useMemory
     assert not enriched.storageLevel.useMemory
 
