@@ -104,6 +104,17 @@ def _share(key: str, share: float) -> Column:
     return F.pmod(F.xxhash64(F.lit("fit"), F.col(quoted(key))), F.lit(1_000_000)) < int(share * 1_000_000)
 
 
+def _feature_counts(texts: DataFrame) -> DataFrame:
+    """``feature`` and ``n``, the number of texts ``t`` that have it."""
+
+    def run(values: list[str]) -> list:
+        counts = Counter(w for x in values for w in features(x))
+        return [[[{"feature": w, "n": n} for w, n in counts.items()]] + [[]] * (len(values) - 1)]
+
+    found = map_texts(texts, "t", run, "found array<struct<feature: string, n: long>>", keep=[])
+    return found.select(F.inline("found")).groupBy("feature").agg(F.sum("n").alias("n"))
+
+
 def train(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
     fit_toxic: int = FIT_TOXIC, fit_unlabelled: int = FIT_UNLABELLED,
@@ -111,8 +122,8 @@ def train(
     """Fit a model on ``docs``, some of which ``labels`` confirms as toxic (1).
 
     The class prior is the toxic share of all labels with a value.  The texts to fit
-    on are a random sample bounded by ``fit_toxic`` and ``fit_unlabelled``; only these
-    reach the driver, as sets of features.  Keys labelled both ways count as toxic.
+    on are a random sample bounded by ``fit_toxic`` and ``fit_unlabelled``; of these, only
+    the features that tell toxic texts apart reach the driver.  Keys labelled both ways count as toxic.
     """
     marks = labels.where(F.col(quoted(toxic)).isNotNull() & F.col(quoted(key)).isNotNull())
     marks = marks.groupBy(F.col(quoted(key)).alias("k")).agg(F.max(F.col(quoted(toxic)).cast("int")).alias("y"))
@@ -122,10 +133,17 @@ def train(
         return Model({}, float(np.log(0.05 / 0.95)))
     some = marks.where((F.col("y") == 1) & _share("k", min(1, fit_toxic / max(1, positive)))).select("k")
     plain = docs.select(F.col(quoted(key)).alias("k"), F.col(quoted(text)).alias("t"))
-    distinct = lambda texts: [[list(features(x)) for x in texts]]
-    gather = lambda df: [set(r[0]) for r in map_texts(df, "t", distinct, "w array<string>", keep=[]).collect()]
     confirmed = plain.join(F.broadcast(some), "k", "left_semi")  # at most about fit_toxic keys
     unlabelled = plain.where(_share("k", min(1, fit_unlabelled / rows)))
+
+    expected = F.coalesce("others", F.lit(0)) + 1
+    expected = expected * (confirmed.count() / (unlabelled.count() + 1))
+    others = _feature_counts(unlabelled).withColumnRenamed("n", "others")
+    counts = _feature_counts(confirmed).where(F.col("n") >= LEAST_TEXTS).join(others, "feature", "left")
+    counts = counts.where(F.col("n") - expected > LEAST_DEVIATIONS * F.sqrt(expected))
+    telling = frozenset(r["feature"] for r in counts.collect())
+    found = lambda texts: [[list(telling & features(x)) for x in texts]]
+    gather = lambda df: [set(r[0]) for r in map_texts(df, "t", found, "found array<string>", keep=[]).collect()]
     return fit(gather(confirmed), gather(unlabelled), positive / total)
 
 
