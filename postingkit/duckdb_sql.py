@@ -326,3 +326,38 @@ SELECT skill, salary_frequency, count(*) AS occurrences,
        avg(avg_salary) AS mean_salary
 FROM tokens GROUP BY skill, salary_frequency
 """
+
+ANNUALIZED_SALARY_BY_CATEGORY = _ENRICHED_CTE + """,
+units(salary_frequency, times) AS (VALUES ('Annual', 1), ('Hourly', 2080), ('Daily', 260)),
+annual AS (SELECT job_category, (salary_range_from * times + salary_range_to * times) / 2.0 AS pay
+           FROM enriched LEFT JOIN units USING (salary_frequency))
+SELECT job_category, count(pay) AS job_count, count(*) - count(pay) AS unconverted,
+       min(pay) AS min_salary, max(pay) AS max_salary, avg(pay) AS mean_salary
+FROM annual GROUP BY job_category
+"""
+
+SKILL_PAIRS = _TOKENS_CTE + """,
+named AS (SELECT DISTINCT job_id, posting_type, posting_updated, skill FROM tokens),
+alone AS (SELECT skill, count(*) AS n FROM named GROUP BY skill),
+pairs AS (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+          FROM named a JOIN named b USING (job_id, posting_type, posting_updated) WHERE a.skill < b.skill GROUP BY ALL)
+SELECT skill_a, skill_b, postings,
+       postings * (SELECT count(*) FROM (SELECT DISTINCT job_id, posting_type, posting_updated FROM named))::DOUBLE
+       / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN alone a ON a.skill = skill_a JOIN alone b ON b.skill = skill_b
+"""
+
+OPEN_JOBS_BY_MONTH = f"""
+WITH current AS (
+  SELECT job_id, agency, {_date('posting_date')} AS day, {_date('post_until')} AS iso_end,
+         CASE WHEN regexp_matches(trim(post_until), '^[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}$')
+              THEN CAST(try_strptime(trim(post_until), '%d-%b-%Y') AS DATE) END AS named_end
+  FROM (SELECT DISTINCT ON (job_id, posting_type) * FROM postings ORDER BY job_id, posting_type, posting_updated DESC)
+),
+dated AS (SELECT *, coalesce(iso_end, named_end) AS last_day FROM current WHERE day IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(day)), max(day), INTERVAL 1 MONTH)) AS DATE) AS month FROM dated)
+SELECT month, agency, count(DISTINCT job_id) FILTER (last_day IS NOT NULL) AS open_jobs,
+       count(DISTINCT job_id) FILTER (last_day IS NULL) AS open_ended_jobs
+FROM months JOIN dated ON day < month + INTERVAL 1 MONTH AND (last_day IS NULL OR (last_day >= month AND last_day >= day))
+GROUP BY month, agency
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # takes '2019' or '2019-07', so the text is checked against this first.
 _ISO_DATE_TEXT = r"(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[T ].*)?$"
 _EDGE_SPACE = r"^\s+|\s+$"
+_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
 def _col(c: str | Column) -> Column:
@@ -27,6 +28,14 @@ def parse_iso_date(text: str | Column) -> Column:
     return F.when(trimmed.rlike(_ISO_DATE_TEXT), trimmed.try_cast("date"))
 
 
+def parse_month_name_date(text: str | Column) -> Column:
+    """Parse ``dd-MON-yyyy`` text with an English month abbreviation in any case; other text gives NULL."""
+    trimmed = F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    month = F.array_position(F.array(*map(F.lit, _MONTHS)), F.lower(F.substring(trimmed, 4, 3)))
+    day = F.concat_ws("-", F.substring(trimmed, 8, 4), month.cast("string"), F.substring(trimmed, 1, 2))
+    return F.when(trimmed.rlike("^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"), day.try_cast("date"))
+
+
 def parse_utc_timestamp(text: str | Column) -> Column:
     """Parse ``yyyy-mm-ddTHH:MM:SS[.fff]`` text as a UTC instant; other text gives NULL.
 

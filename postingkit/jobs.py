@@ -14,15 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingkit.functions.numbers import mean_half_up
+from postingkit.functions.numbers import mean_half_up, midpoint
 from postingkit.functions.text import collapse_spaces
 from postingkit.operators import aggregates as agg
 from postingkit.operators.cleaning import drop_duplicate_rows, keep_ordered_range, parse_dates, require_values
+from postingkit.operators.pairs import term_pairs
+from postingkit.operators.profile import profile_columns
 from postingkit.plans import exports as E
+from postingkit.plans import openings
 from postingkit.plans import postings as P
 from postingkit.plans import reports as R
 from postingkit.plans import sql_kpis as S
-from postingkit.sinks.tables import run_folder, upsert_latest, write_quarantine
+from postingkit.sinks.tables import latest_versions, run_folder, upsert_latest, write_quarantine
 from postingkit.sources.tables import read_table
 
 POSTINGS = "postings"
@@ -302,6 +305,40 @@ def salary_by_category_and_frequency(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def annualized_salary_by_category(
+    spark: SparkSession, tables_dir: str, hours_per_year: float = 2080, days_per_year: float = 260
+) -> DataFrame:
+    """Annual pay per category, Hourly and Daily bounds converted; other pay units are only counted."""
+    df = _enriched(spark, tables_dir, "job_category", "salary_frequency")
+    unit = F.col("salary_frequency")
+    times = F.when(unit == "Annual", 1.0).when(unit == "Hourly", float(hours_per_year)).when(unit == "Daily", float(days_per_year))
+    annual = midpoint(F.col(P.SALARY_LOW) * times, F.col(P.SALARY_HIGH) * times)
+    return df.select("job_category", annual.alias("annual")).groupBy("job_category").agg(
+        F.count("annual").alias("job_count"),
+        F.count_if(F.col("annual").isNull()).alias("unconverted"),
+        F.min("annual").alias("min_salary"),
+        F.max("annual").alias("max_salary"),
+        F.avg("annual").alias("mean_salary"),
+    )
+
+
+def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills that postings name together: the number of postings with both, and their lift."""
+    tokens = P.skill_tokens(_enriched(spark, tables_dir, "preferred_skills"), keep=_KEY)
+    return term_pairs(tokens, "skill", _KEY, count_name="postings")
+
+
+def open_jobs_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs open to applicants per month and agency, with and without a stated end."""
+    versions = _postings(spark, tables_dir).select(*_KEY, "agency", *P.DATE_COLUMNS)
+    return openings.open_jobs_by_month(latest_versions(versions, ["job_id", "posting_type"], "posting_updated"))
+
+
+def postings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values and the range of every column of the raw postings."""
+    return profile_columns(_postings(spark, tables_dir))
+
+
 def skill_salary_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per skill and pay unit: token occurrences, distinct postings and mean salary over all
     clean postings, so Annual, Hourly and Daily pay are never averaged together."""

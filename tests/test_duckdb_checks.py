@@ -51,6 +51,9 @@ CHECKS = {
     "posting_revisions": (jobs.posting_revisions, sql.POSTING_REVISIONS),
     "late_loads_by_agency": (jobs.late_loads_by_agency, sql.LATE_LOADS_BY_AGENCY),
     "skill_salary_by_frequency": (jobs.skill_salary_by_frequency, sql.SKILL_SALARY_BY_FREQUENCY),
+    "annualized_salary_by_category": (jobs.annualized_salary_by_category, sql.ANNUALIZED_SALARY_BY_CATEGORY),
+    "skill_pairs": (jobs.skill_pairs, sql.SKILL_PAIRS),
+    "open_jobs_by_month": (jobs.open_jobs_by_month, sql.OPEN_JOBS_BY_MONTH),
 }
 
 
