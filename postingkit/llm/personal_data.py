@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingkit.llm.rows import map_texts
+from postingkit.llm.rows import map_texts, quoted
 from postingkit.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -81,7 +81,9 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _loose_spans(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    ends = [(a, b) for _, a, b in taken]
+    covered = bytearray(len(text))
+    for _, a, b in taken:
+        covered[a:b] = b"\1" * (b - a)
     patterns = [("phone", _LOCAL_PHONE), ("card", _CARD)]
     if "at)" in text or "at]" in text:
         patterns.insert(0, ("email", _SPELLED_EMAIL))
@@ -89,8 +91,8 @@ def _loose_spans(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple
         for m in pattern.finditer(text):
             if kind == "card" and not 13 <= len(_digits(m[0])) <= 19:
                 continue
-            if all(m.end() <= a or b <= m.start() for a, b in ends):
-                ends.append(m.span())
+            if covered.find(1, *m.span()) < 0:
+                covered[m.start() : m.end()] = b"\1" * len(m[0])
                 yield kind, m.start(), m.end()
 
 
@@ -216,9 +218,10 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
                 last = end
         return "".join([*out, value[last:]])
 
-    flagged = docs.select(F.struct("*").alias("row"), F.col(text).alias("value"))
+    flagged = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.col(quoted(text)).alias("value"))
     masked = map_texts(flagged, "value", lambda texts: [[mask(x) for x in texts]], "masked string")
-    columns = [F.when(F.col(f"row.{c}").isNotNull(), F.col("masked")).alias(c) if c == text else f"row.{c}" for c in docs.columns]
+    row = {c: F.col(f"row.{quoted(c)}") for c in docs.columns}
+    columns = [F.when(v.isNotNull(), F.col("masked")).alias(c) if c == text else v for c, v in row.items()]
     return masked.select(*columns)
 
 

@@ -159,3 +159,11 @@ def test_digests(spark, small_dir):
     row = byte_bpe.token_digests(spark, small_dir).first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
     assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_masking_keeps_columns_with_odd_names(spark):
+    # The address and the names are made up for the test.
+    docs = spark.createDataFrame([("mail a@b.com", 1, 2), (None, 3, 4)], "text string, `a.b` int, value int")
+    out = personal_data.mask_personal_data(docs)
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[1]) == [("mail <email>", 1, 2), (None, 3, 4)]
