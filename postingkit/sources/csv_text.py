@@ -110,7 +110,8 @@ def _headers(files: DataFrame, content_col: str, keep: Sequence[str], width: int
     header parsed once.
     """
     split = files.select(*keep, source.alias("_source"), csv_records(content_col).alias("_records"))
-    raw = split.select("*", csv_split(F.try_element_at("_records", F.lit(1))).alias("_header"))
+    header = F.transform(csv_split(F.try_element_at("_records", F.lit(1))), lambda name: F.coalesce(name, F.lit("")))
+    raw = split.select("*", header.alias("_header"))
     named = raw.select("*", normalized_header(F.col("_header"), renames).alias("_names"))
     error = header_collision_error(F.col("_header"), F.col("_names"), F.col("_source"))
     return named.select(*keep, "_source", "_records", "_header", F.coalesce(error, F.col("_names")).alias("_names"))
@@ -126,7 +127,7 @@ def header_names(files: DataFrame, id_col: str, content_col: str, *, width: int,
     exploded = checked.select(
         id_col, F.posexplode(F.arrays_zip(F.col("_header").alias("raw_name"), F.col("_names").alias("column_name")))
     )
-    return exploded.where(F.col("col.raw_name").isNotNull()).select(
+    return exploded.select(
         id_col,
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("col.raw_name").alias("raw_name"),

@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from postingkit.functions.text import snake_case
 from postingkit.plans import exports as E
 from postingkit.plans import postings as P
-from postingkit.sources.csv_text import parse_csv_text, read_csv_files
+from postingkit.sources.csv_text import header_names, parse_csv_text, read_csv_files
 
 
 def _key(row):
@@ -136,3 +136,9 @@ def test_requested_column_beyond_width_fails_loudly(spark):
         parse_csv_text(files, "content", ["a", "b"], keep=["id"]).collect()
     wide = parse_csv_text(files, "content", ["a", "b"], keep=["id"], width=3)
     assert [tuple(r) for r in wide.collect()] == [(1, "1", "2")]
+
+
+def test_a_blank_header_name_keeps_its_position(spark):
+    files = spark.createDataFrame([(1, "Job ID,,Level\n1,x,2\n"), (2, "")], "id long, content string")
+    out = header_names(files, "id", "content", width=3)
+    assert sorted(map(tuple, out.collect())) == [(1, 1, "Job ID", "job_id"), (1, 2, "", ""), (1, 3, "Level", "level")]
