@@ -108,7 +108,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", rank_path
         for ws in listed:
             found = [known[w] for w in ws if w in known]
             base.append(sum(found) + end_score)
-            alone += [known.get(w, bottom) for w in ws]
+            alone += [known.get(w, np.nan) for w in ws]
             alone.append(end_score)
             n_known.append(len(found) + (texts_total > 0))
             rare.append([w for w in ws if w not in known])
@@ -119,25 +119,26 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", rank_path
         tokens = np.insert(ids, np.cumsum(lengths), end)
         by_word = np.add.reduceat(each + within[tokens], np.flatnonzero(begins[tokens]))
         frequency = np.array(alone) * np.log(10) + np.log(1 - ATTENTION_SHARE)
-        mixed = np.logaddexp(by_word + np.log(ATTENTION_SHARE), frequency) / np.log(10)
+        later = np.isnan(frequency)  # rare words are mixed once their counts are joined
+        mixed = np.where(later, 0, np.logaddexp(by_word + np.log(ATTENTION_SHARE), frequency) / np.log(10))
         ends = np.cumsum([len(ws) + 1 for ws in listed])
         total = np.diff(np.concatenate([[0], np.cumsum(mixed)])[np.concatenate([[0], ends])])
-        return [[len(ws) + 1 for ws in listed], n_known, base, total, rare]
+        attention = np.split(by_word[later], np.cumsum([len(ws) for ws in rare])[:-1])
+        return [[len(ws) + 1 for ws in listed], n_known, base, total, rare, attention]
 
     texts_total = texts
     placed = docs.withColumn("place", F.monotonically_increasing_id())
     kept = kept_columns(docs, ["n_tokens", "n_known", "train_tokens", "base_score", "score"])
     row = F.struct(*[F.col(quoted(c)) for c in kept if c != text] or [F.lit(0)])
-    outputs = "n_tokens long, n_known long, base_score double, score double, rare array<binary>"
+    outputs = "n_tokens long, n_known long, base_score double, score double, rare array<binary>, attention array<double>"
     first = map_texts(placed.select(row.alias("row"), "place", quoted(text)), text, run, outputs, keep=["row", "place"])
     first = write_table(first, f"{folder}/first")
-    rare = first.select("place", F.explode("rare").alias("word")).groupBy("place", "word").agg(F.count("*").alias("times"))
+    rare = first.select("place", F.inline(F.arrays_zip("rare", "attention")).alias("word", "attention"))
     looked_up = rare.join(counts, "word", "left")
     logs = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - float(np.log10(n + SMOOTHING * (v + 1)))
-    more = looked_up.groupBy("place").agg(
-        F.sum(F.col("times") * logs).alias("more"), F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("also")
-    )
-    done = first.drop("rare").join(more, "place", "left")
+    mixed = F.log10(ATTENTION_SHARE * F.exp("attention") + (1 - ATTENTION_SHARE) * F.pow(F.lit(10.0), logs))
+    more = looked_up.groupBy("place").agg(F.sum(logs).alias("more"), F.count("n").alias("also"), F.sum(mixed).alias("mixed"))
+    done = first.drop("rare", "attention").join(more, "place", "left")
     names = [quoted(c) for c in kept if c != text]
     return done.select(
         *[f"row.{c}" for c in names],
@@ -145,7 +146,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", rank_path
         (F.col("n_known") + F.coalesce("also", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("mixed", F.lit(0.0))).alias("score"),
     )
 
 

@@ -155,6 +155,16 @@ def test_scores_of_odd_texts(docs):
     assert {r["train_tokens"] for r in out} == {sum(len(scoring.words(x or "")) + 1 for x in [*TEXTS, TEXTS[4]])}
 
 
+def test_scores_use_the_counts_of_rare_words(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{j}" for j in range(12) for _ in range(j % 4 + 1)) + f" only{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = lambda: sorted(scoring.score_texts(docs, F.col("doc_id") < 4).collect())
+    expected = score()
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 3)
+    for a, b in zip(score(), expected, strict=True):
+        assert tuple(a) == pytest.approx(tuple(b), rel=1e-6)
+
+
 def test_digests(spark, small_dir):
     row = byte_bpe.token_digests(spark, small_dir).first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
