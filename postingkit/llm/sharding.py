@@ -1,8 +1,9 @@
 """A uniform random order for a table larger than any machine's memory, dealt into equal shards.
 
-Two passes: rows are scattered by a seeded hash into buckets that fit into a
-task's memory, and then each bucket gets a Fisher-Yates shuffle of its own and is
-written.  Every order of the rows is as likely as any other, up to the hash.
+Two passes: rows are scattered by a seeded hash into buckets, and then each bucket
+is sorted by a second hash and written.  The sort spills to disk, so neither a
+bucket nor its texts have to fit into memory.  Every order of the rows is as likely
+as any other, up to the hashes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from postingkit.llm.rows import kept_columns, quoted
 from postingkit.sinks.tables import run_folder, write_table
 from postingkit.sources.tables import read_table
 
-#: Bytes of records in a bucket; a task holds one bucket and its shuffled copy.
+#: Bytes of records in a bucket, which one task sorts.
 BUCKET_BYTES = 128 * 2**20
 
 
@@ -37,27 +38,27 @@ def shuffle_into_shards(
     placed = records.select(row.alias("row"), F.monotonically_increasing_id().alias("place"))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("place")), F.lit(buckets)).cast("int")
     scattered = placed.withColumn("bucket", bucket).repartitionById(buckets, F.col("bucket"))
-    gathered = scattered.sortWithinPartitions("place").groupBy("bucket").agg(F.collect_list("row").alias("rows"))
-    shuffled = gathered.select("bucket", F.posexplode(F.shuffle("rows", seed)).alias("position", "row"))
+    mixed = scattered.sortWithinPartitions(F.xxhash64(F.lit(seed), F.lit("order"), F.col("place")), "place")
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))  # counts from 0 in each partition
+    shuffled = mixed.select(F.spark_partition_id().alias("bucket"), position.alias("position"), "row")
     written = write_table(shuffled, run_folder(spark, "shuffled"))
 
     counts = written.groupBy("bucket").agg(F.count("*").alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # a row for each bucket
     offsets = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     rank, n = F.col("offset") + F.col("position"), written.count()
-    ranked = written.join(offsets, "bucket").select("row", rank.alias("rank"))
+    ranked = written.join(F.broadcast(offsets), "bucket").select("row", rank.alias("rank"))
     ranked = ranked.withColumn("shard", F.expr(f"cast(rank * {shards} div {max(n, 1)} as int)"))
     first = F.expr(f"(shard * {n}L + {shards - 1}) div {shards}")
     return ranked.select("row.*", "shard", (F.col("rank") - first).alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in eight shuffled shards with equal numbers of rows."""
+    """Every document's place in eight shuffled shards with equal numbers of rows; whole documents are shuffled."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", size)
     return shuffle_into_shards(docs, "size").select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        "doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

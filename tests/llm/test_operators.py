@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 
 import pytest
 import tiktoken
@@ -60,6 +61,18 @@ def test_shards_are_equal_and_hold_every_row_once(spark):
     assert sharding.shuffle_into_shards(df.limit(0), "size").count() == 0
 
 
+def test_whole_documents_are_shuffled(spark, tmp_path, monkeypatch):
+    texts = {i: x for i, x in enumerate(TEXTS)}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(sharding, "run_folder", lambda spark, name: f"{tmp_path}/{name}")
+    out = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in out} == {
+        i: (len((x or "").encode()) + 1, zlib.crc32((x or "").encode())) for i, x in texts.items()
+    }
+    written = spark.read.parquet(f"{tmp_path}/shuffled").select("row.*").collect()
+    assert {r["doc_id"]: r["text"] for r in written} == texts
+
+
 def _simhash(text):
     words = re.findall(rb"[^\x20\x09-\x0d]+", text.encode().lower())
     parts = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
