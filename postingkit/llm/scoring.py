@@ -17,7 +17,7 @@ from postingkit.sources.tables import read_table
 #: Every task looks up so many frequent words by itself; rarer words are joined with the table of counts.
 FREQUENT_WORDS = 150_000
 
-#: The model is fitted on about so many texts.
+#: The model is fitted on so many texts at most.
 FIT_TEXTS = 600
 
 #: Weight of the attention model for each word; word frequencies have the rest.
@@ -66,6 +66,12 @@ def _token_counts(counts: DataFrame, ranks, size: int) -> np.ndarray:
     return out
 
 
+def _some_texts(docs: DataFrame, text: str, most: int) -> list[str]:
+    """At most ``most`` texts, of rows picked by a hash of their place, so that copies count as often as others."""
+    placed = docs.select(F.col(quoted(text)).alias("t"), F.xxhash64(F.monotonically_increasing_id()).alias("order"))
+    return [r["t"] or "" for r in placed.orderBy("order").limit(most).collect()]
+
+
 def score_texts(docs: DataFrame, training: Column, text: str = "text", rank_path: str | None = None) -> DataFrame:
     """Add the log10-probability of each whole text under the two models, learnt where ``training`` is true.
 
@@ -91,9 +97,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", rank_path
     end = max(vocabulary(ranks.value).ids.values()) + 1
     corpus = _token_counts(counts, ranks, end + 1) + 0.1
     corpus[end] += texts
-    share = min(1.0, FIT_TEXTS / max(1, texts))
-    sample = learnt.where(F.pmod(F.xxhash64(F.col(quoted(text))), F.lit(10**6)) < int(share * 10**6)).select(quoted(text)).collect()
-    ids, lengths = vocabulary(ranks.value).encode([_spaced(r[0] or "") for r in sample] or [""])
+    sample = _some_texts(learnt, text, FIT_TEXTS)
+    ids, lengths = vocabulary(ranks.value).encode([_spaced(x) for x in sample] or [""])
     classes = lm.token_classes(corpus, np.append(ids, end))
     within = np.log(corpus) - np.log(np.bincount(classes, corpus))[classes]
     rows, targets, _ = _windows(ids, lengths, classes, end)

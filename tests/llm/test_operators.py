@@ -178,6 +178,13 @@ def test_scores_use_the_counts_of_rare_words(spark, monkeypatch):
         assert tuple(a) == pytest.approx(tuple(b), rel=1e-6)
 
 
+def test_copies_and_empty_texts_do_not_crowd_the_fitted_ones(spark):
+    copies = F.when(F.col("id") % 3 == 0, "same").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    picked = scoring._some_texts(spark.range(3000).select(copies.alias("text")), "text", 300)
+    assert len(picked) == 300
+    assert 60 < picked.count("same") < 140 and 60 < picked.count("") < 140
+
+
 def test_digests(spark, small_dir):
     row = byte_bpe.token_digests(spark, small_dir).first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
