@@ -24,20 +24,32 @@ BATCH = 256
 _LATER = np.where(np.arange(2 * BLOCK) > np.arange(BLOCK)[:, None] + BLOCK, np.float32(-1e4), np.float32(0))
 
 
-def token_classes(counts: np.ndarray, tokens: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The class of every token id, from corpus ``counts`` and the running ``tokens`` of a sample."""
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(len(counts), np.int64)
-    classes[order[:OWN_CLASS]] = np.arange(OWN_CLASS)
+def own_classes(counts: np.ndarray) -> np.ndarray:
+    """The class of each frequent token id, which it has to itself; ``OWN_CLASS`` for all others."""
     rank = np.full(len(counts), OWN_CLASS)
-    rank[order[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    near = np.ones((len(counts), OWN_CLASS + 1), np.float32) * 0.01
+    rank[np.argsort(-counts, kind="stable")[:OWN_CLASS]] = np.arange(min(OWN_CLASS, len(counts)))
+    return rank
+
+
+def add_neighbours(near: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, rank: np.ndarray) -> None:
+    """Count in ``near``, by token id and class, the frequent tokens up to four places from each token of its text."""
+    text, classes, flat = np.repeat(np.arange(len(lengths)), lengths), rank[tokens], near.reshape(-1)
     for shift in (1, 2, 3, 4):
-        np.add.at(near, (tokens[shift:], rank[tokens[:-shift]]), 1)
-        np.add.at(near, (tokens[:-shift], rank[tokens[shift:]]), 1)
-    near = np.sqrt(near[:, :OWN_CLASS] / near[:, :OWN_CLASS].sum(1, keepdims=True))
+        same = text[shift:] == text[:-shift]
+        for some, other in ((tokens[shift:], classes[:-shift]), (tokens[:-shift], classes[shift:])):
+            counted = same & (other < OWN_CLASS)
+            np.add.at(flat, some[counted] * OWN_CLASS + other[counted], 1)
+
+
+def token_classes(counts: np.ndarray, near: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The class of every token id, from corpus ``counts`` and the counts of :func:`add_neighbours`."""
+    order = np.argsort(-counts, kind="stable")
+    classes = own_classes(counts)
+    found = near.any(axis=1)
+    near = near.astype(np.float32) + np.float32(0.01)
+    near = np.sqrt(near / near.sum(1, keepdims=True))
     rest, random = order[OWN_CLASS:], np.random.RandomState(seed)
-    seen = rest[np.isin(rest, tokens)]
+    seen = rest[found[rest]]
     groups = CLASSES - OWN_CLASS
     if len(seen) < groups:
         classes[rest] = OWN_CLASS + np.arange(len(rest)) % groups
@@ -62,6 +74,15 @@ def blocks(inputs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, empty: i
     return flat.reshape(-1, BLOCK), place
 
 
+def _sum_rows(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of ``values`` that have the same number ``at``."""
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    out = np.zeros((size, values.shape[1]), values.dtype)
+    out[at[order[starts]]] = np.add.reduceat(values[order], starts, axis=0)
+    return out
+
+
 @dataclass
 class AttentionLM:
     """Parameters; the last row of each table by class stands for an empty place."""
@@ -107,8 +128,7 @@ class AttentionLM:
         p /= p.sum(1, keepdims=True)
         p[np.arange(len(p)), targets.ravel()] -= 1
         p *= ((last != CLASSES) / max(1, (last != CLASSES).sum())).astype(np.float32)[:, None]
-        d_pairs = np.zeros_like(self.pairs)
-        np.add.at(d_pairs, last, p)
+        d_pairs = _sum_rows(p, last, len(self.pairs))
         d_found = (p @ self.output.T).reshape(found.shape)
         d_weights = d_found @ v.transpose(0, 2, 1)
         d_scores = weights * (d_weights - (d_weights * weights).sum(-1, keepdims=True))
@@ -116,33 +136,64 @@ class AttentionLM:
         d_distance = np.bincount(gap.ravel(), d_scores.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
         d_x = d_k @ self.key.T + d_v @ self.value.T
         d_x[:, BLOCK:] += d_q @ self.query.T
-        d_embedding = np.zeros_like(self.embedding)
-        np.add.at(d_embedding, window.ravel(), d_x.reshape(-1, WIDTH))
+        d_embedding = _sum_rows(d_x.reshape(-1, WIDTH), window.ravel(), len(self.embedding))
         by = lambda a, b: a.reshape(-1, WIDTH).T @ b.reshape(-1, WIDTH)
         return [d_embedding, by(x[:, BLOCK:], d_q), by(x, d_k), by(x, d_v), d_distance, flat.T @ p, d_pairs]
 
 
-def train(rows: np.ndarray, targets: np.ndarray, steps: int = 400, rate: float = 0.01, seed: int = 0) -> AttentionLM:
-    """Fit a model to the classes in ``rows`` of :func:`blocks` by Adam; pairs start from their counts."""
+class Adam:
+    """Steps that fit ``model`` to windows."""
+
+    def __init__(self, model: AttentionLM):
+        self.model, self.steps, self.own = model, 0, list(vars(model).values())
+        self.mean, self.spread = [np.zeros_like(p) for p in self.own], [np.zeros_like(p) for p in self.own]
+
+    def step(self, rows: np.ndarray, targets: np.ndarray, some: np.ndarray, rate: float) -> None:
+        """One step over ``some`` of the ``rows`` of :func:`blocks`."""
+        self.steps += 1
+        gradients = self.model.step(np.concatenate([rows[some - 1], rows[some]], axis=1), targets[some])
+        for p, g, m, s in zip(self.own, gradients, self.mean, self.spread):
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            p -= rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-6)
+
+
+def count_pairs(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one in ``rows`` of :func:`blocks`."""
+    filled = rows != CLASSES
+    return np.bincount(rows[filled] * CLASSES + targets[filled], minlength=(CLASSES + 1) * CLASSES).reshape(-1, CLASSES)
+
+
+def train(rows: np.ndarray, targets: np.ndarray, counts: np.ndarray, steps: int = 400, rate: float = 0.01, seed: int = 0) -> AttentionLM:
+    """A first model, fitted to some ``rows`` of :func:`blocks`; pairs start from ``counts`` of the whole corpus."""
     random = np.random.RandomState(seed)
     normal = lambda *shape: (random.randn(*shape) * 0.3).astype(np.float32)
-    filled = rows != CLASSES
-    pairs = np.full((CLASSES + 1, CLASSES), 0.02, np.float32)
-    singles = np.bincount(targets[filled], minlength=CLASSES) + 0.1
-    pairs += (5 * singles / singles.sum()).astype(np.float32)
-    np.add.at(pairs, (rows[filled], targets[filled]), 1)
-    pairs = np.log(pairs / pairs.sum(1, keepdims=True))
+    singles = counts.sum(0) + 0.1
+    pairs = counts + 0.02 + 5 * singles / singles.sum()
+    pairs = np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32)
     square = lambda: normal(WIDTH, WIDTH)
     model = AttentionLM(normal(CLASSES + 1, WIDTH), square(), square(), square(), np.zeros(2 * BLOCK, np.float32), normal(WIDTH, CLASSES) * 0, pairs)
-    own = list(vars(model).values())
-    mean, spread = [np.zeros_like(p) for p in own], [np.zeros_like(p) for p in own]
-    at = np.flatnonzero(filled[:, 0])
+    adam, at = Adam(model), np.flatnonzero(rows[:, 0] != CLASSES)
     for step in range(1, steps + 1 if len(at) else 1):
-        some = random.choice(at, min(len(at), 64))
-        gradients = model.step(np.concatenate([rows[some - 1], rows[some]], axis=1), targets[some])
-        now = rate * min(1, 3 * (1 - step / (steps + 1)))
-        for p, g, m, s in zip(own, gradients, mean, spread):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            p -= now * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
+        adam.step(rows, targets, random.choice(at, min(len(at), 64)), rate * min(1, 3 * (1 - step / (steps + 1))))
     return model
+
+
+def train_on(adam: Adam, rows: np.ndarray, targets: np.ndarray, rate: float = 0.001, seed: int = 0) -> int:
+    """Go on with training over every window of ``rows`` once, in random order; returns their number."""
+    at = np.random.RandomState(seed).permutation(np.flatnonzero(rows[:, 0] != CLASSES))
+    for i in range(0, len(at), BATCH):
+        adam.step(rows, targets, at[i : i + BATCH], rate * min(1, len(at[i : i + BATCH]) / BATCH))
+    return len(at)
+
+
+def flat(model: AttentionLM) -> np.ndarray:
+    """All parameters in one row."""
+    return np.concatenate([p.ravel() for p in vars(model).values()])
+
+
+def from_flat(values: np.ndarray, like: AttentionLM) -> AttentionLM:
+    """The model whose :func:`flat` parameters are ``values``, shaped as those of ``like``."""
+    shapes = [p.shape for p in vars(like).values()]
+    parts = np.split(values.astype(np.float32), np.cumsum([int(np.prod(x)) for x in shapes])[:-1])
+    return AttentionLM(*[p.reshape(x) for p, x in zip(parts, shapes)])

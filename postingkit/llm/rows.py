@@ -25,7 +25,8 @@ def kept_columns(df: DataFrame, new: Sequence[str], keep: Sequence[str] | None =
     return [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
 
 
-def _slices(lengths: list[int], limit: int) -> Iterator[tuple[int, int]]:
+def slices(lengths: list[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of items whose ``lengths`` add up to ``limit`` at most, or of one longer item."""
     start, size = 0, 0
     for i, n in enumerate(lengths):
         if size and size + n > limit:
@@ -63,7 +64,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x or empty for x in batch.column(len(kept)).to_pylist()]
-            for a, b in _slices([len(x) for x in texts], slice_chars):
+            for a, b in slices([len(x) for x in texts], slice_chars):
                 columns = [pa.array(x, type=t) for x, t in zip(function(texts[a:b]), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[:-1], *columns], names=names)
 

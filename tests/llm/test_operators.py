@@ -185,6 +185,15 @@ def test_copies_and_empty_texts_do_not_crowd_the_fitted_ones(spark):
     assert 60 < picked.count("same") < 140 and 60 < picked.count("") < 140
 
 
+def test_every_training_text_counts_in_the_attention_model(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FIT_TEXTS", 1)
+    monkeypatch.setattr(scoring, "ATTENTION_SHARE", 0.999)
+    kinds = ["left right ", "up down ", "red blue ", "north south "]
+    docs = spark.createDataFrame([(i, kinds[i % 4] * (20 + i // 4)) for i in range(400)], "doc_id long, text string").repartition(3)
+    out = scoring.score_texts(docs, F.col("doc_id") >= 4).where("doc_id < 4").collect()
+    assert len(out) == 4 and all(r["score"] > 0.5 * r["base_score"] for r in out), out
+
+
 def test_digests(spark, small_dir):
     row = byte_bpe.token_digests(spark, small_dir).first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
