@@ -13,6 +13,8 @@ copies cost no more than one text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def text_digest(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(quoted(text)), F.lit(""))))
 
 
+def _words(text: str) -> Column:
+    """Runs of characters other than ASCII white space, in lower case."""
+    return F.filter(F.split(F.lower(F.col(quoted(text))), "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")
+
+
 def shingle_hashes(texts: DataFrame, text: str, words: int = 5) -> DataFrame:
     """Replace column ``text`` by ``hashes``, those of its shingles, in order and with repeats.
 
@@ -33,10 +40,9 @@ def shingle_hashes(texts: DataFrame, text: str, words: int = 5) -> DataFrame:
     with fewer words than a shingle is one shingle; one without any word has none.
     """
     others = [quoted(c) for c in texts.columns if c != text]
-    parts = F.filter(F.split(F.lower(F.col(quoted(text))), "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")
     # explode(array(x)) keeps x as it is: merged into later expressions, it would be worked out for every word
     kept = lambda x, name: F.explode(F.array(x)).alias(name)
-    hashed = texts.select(*others, kept(F.transform(parts, lambda w: F.xxhash64(w)), "word_hashes"))
+    hashed = texts.select(*others, kept(F.transform(_words(text), lambda w: F.xxhash64(w)), "word_hashes"))
     window = lambda h, i: F.xxhash64(h, *[F.get("word_hashes", i + k) for k in range(1, words)])
     length = F.greatest(F.size("word_hashes") - words + 1, F.lit(1))
     return hashed.select(*others, kept(F.slice(F.transform("word_hashes", window), 1, length), "hashes"))
@@ -64,7 +70,8 @@ def contained_items(
 ) -> DataFrame:
     """``digest`` of each distinct text, ``item_id`` and ``containment`` for every item that the text contains.
 
-    The search finds every such pair.  Items without words are contained in no text;
+    The search finds every such pair.  An item with fewer than ``words`` words is
+    searched with shingles of its own length, so it is found inside longer texts too.  Items without words are contained in no text;
     NULL texts count as empty.  Items with one key are taken apart by their text.
     Spark broadcasts sketches and shingles of the items if they are small enough,
     and shuffles otherwise.
@@ -72,6 +79,15 @@ def contained_items(
     spark = docs.sparkSession
     folder = run_folder(spark, "decontamination")
     own = items.select(F.col(quoted(item_key)).alias("item_id"), F.col(quoted(item_text)).alias("t")).distinct()
+    length = F.least(F.size(_words("t")), F.lit(words))
+    lengths = [r[0] for r in own.select(length).distinct().collect() if (r[0] or 0) > 0] or [words]
+    found = [_contained(docs, own.where(length == n), text, n, containment, f"{folder}/{n}") for n in sorted(lengths)]
+    found = reduce(DataFrame.unionByName, found)
+    return found.groupBy("digest", "item_id").agg(F.max("containment").alias("containment")) if len(lengths) > 1 else found
+
+
+def _contained(docs: DataFrame, own: DataFrame, text: str, words: int, containment: float, folder: str) -> DataFrame:
+    """The result of :func:`contained_items` for items ``own``, with their text in ``t``, by shingles of one length."""
     own = shingle_hashes(own, "t", words).withColumn("hashes", F.array_distinct("hashes")).where("size(hashes) > 0")
     own = write_table(own, f"{folder}/items")
     sketches = write_table(item_sketches(own, containment), f"{folder}/sketches")

@@ -118,6 +118,14 @@ def test_items_are_found_in_long_texts(spark):
     assert decontamination.without_items(docs, items.limit(0)).count() == 7
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    texts = {1: "one two three four five six seven", 2: "three two one five six four", 3: "two three", 4: "six"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Two three"), (2, "seven"), (3, "two three four five six")], "item_id long, text string")
+    found = decontamination.contained_items(docs, items).join(docs, F.col("digest") == decontamination.text_digest("text"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (1, 2), (1, 3), (3, 1)]
+
+
 def test_personal_data(spark):
     # Made-up addresses, numbers and a card that only passes the check digit.
     text = "mail ann@x.example.org or +1 (555) 010-7788, 10.0.0.300 10.0.0.30, 4111 1111 1111 1111, call 555-234-7890"
