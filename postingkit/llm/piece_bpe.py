@@ -18,7 +18,7 @@ from itertools import groupby, pairwise
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
@@ -47,17 +47,17 @@ class PieceBPE:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         kinds, norm = proto.SentencePiece.Type, proto.normalizer_spec
         self.bytes, self.ids, self.scores = [0] * 256, {}, {}
-        self.texts = []
+        texts = []
         for i, piece in enumerate(proto.pieces):
             if piece.type == kinds.BYTE:
                 value = int(piece.piece[3:-1], 16)
                 self.bytes[value] = i
-                self.texts.append(bytes([value]))
+                texts.append(bytes([value]))
             elif piece.type == kinds.NORMAL:
                 self.ids[piece.piece], self.scores[piece.piece] = i, piece.score
-                self.texts.append(piece.piece.replace(SPACE, " ").encode())
+                texts.append(piece.piece.replace(SPACE, " ").encode())
             elif piece.type in (kinds.CONTROL, kinds.UNKNOWN):
-                self.texts.append(proto.trainer_spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
+                texts.append(proto.trainer_spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
             else:
                 raise ValueError(f"piece {piece.piece!r} is of a type that isn't supported")
         plain = norm.add_dummy_prefix and norm.escape_whitespaces and not norm.remove_extra_whitespaces
@@ -66,6 +66,7 @@ class PieceBPE:
         self.letters = {p for p in self.ids if len(p) == 1}
         if any(set(p) - self.letters or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("pieces must consist of one-letter pieces, with spaces at their start only")
+        self.by_id = {str(i): x for i, x in enumerate(texts)}
         self.end = proto.trainer_spec.eos_id
         self.shorter: dict[str, str | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
@@ -156,9 +157,9 @@ class PieceBPE:
         plain = SPACE * 2 not in text and not text.startswith(SPACE)
         return np.concatenate([*map(self._find, text.split(SPACE) if plain else _UNIT.findall(SPACE + text)), *end])
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text that :meth:`encode` got, but for U+2581, which comes back as a space."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: str) -> str:
+        """The text that :meth:`encode` got, but for U+2581, which comes back as a space; ``ids`` are joined by spaces."""
+        return b"".join(map(self.by_id.__getitem__, ids.split())).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -173,6 +174,11 @@ def model_file(path: str | None = None) -> bytes:
         return f.read()
 
 
+def id_text() -> Column:
+    """The numbers in ``token_ids``, joined by spaces."""
+    return F.array_join(F.col("token_ids").cast("array<string>"), " ")
+
+
 def encode_documents(
     docs: DataFrame, text: str = "text", model_path: str | None = None, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -189,7 +195,10 @@ def encode_documents(
 def decode_documents(docs: DataFrame, model_path: str | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` stand for; without any it is empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model_file(model_path))
-    return map_texts(docs, "token_ids", lambda rows: [[*map(vocabulary(shared.value).decode, rows)]], "decoded string", keep)
+    # As text, ids take a fraction of the memory that lists of Python's integers need.
+    joined = docs.withColumn("decoded", id_text())
+    kept = docs.columns if keep is None else keep
+    return map_texts(joined, "decoded", lambda rows: [[*map(vocabulary(shared.value).decode, rows)]], "decoded string", kept)
 
 
 def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +207,6 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_documents(encode_documents(docs, keep=["doc_id"])).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(id_text(), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
