@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import groupby, pairwise
@@ -29,7 +30,7 @@ from postingkit.sources.tables import read_table
 SPACE = "▁"
 
 #: A task forgets its encoded words and compared neighbours beyond these numbers, which bounds its memory.
-MOST_UNITS, MOST_PAIRS = 400_000, 1_000_000
+MOST_UNITS, MOST_PAIRS = 200_000, 200_000
 
 #: Longer words are encoded each time they occur, since they rarely come back.
 LONGEST_KEPT = 100
@@ -70,7 +71,7 @@ class PieceBPE:
         self.end = proto.trainer_spec.eos_id
         self.shorter: dict[str, str | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         # Backwards, a match that ends at a place is a piece that starts there.
         self.pieces = ahocorasick.Automaton()
         own = {p for p in self.ids if self.merge(p) == [p]}
@@ -128,15 +129,15 @@ class PieceBPE:
                 last = parts.pop()
                 at, piece = at - len(last), self.shorter[last]
 
-    def encode_unit(self, unit: str) -> np.ndarray:
-        """Token ids of a text without spaces after other letters; letters without a piece become bytes."""
+    def encode_unit(self, unit: str) -> bytes:
+        """Token ids, as 32-bit integers, of a text without spaces after other letters; letters without a piece become bytes."""
         ids: list[int] = []
         for known, run in groupby(unit, self.letters.__contains__):
             part = "".join(run)
             ids += [self.ids[p] for p in self._encode_letters(part)] if known else [self.bytes[b] for b in part.encode()]
-        return np.array(ids, np.int32)
+        return np.array(ids, np.int32).tobytes()
 
-    def _find(self, rest: str) -> np.ndarray:
+    def _find(self, rest: str) -> bytes:
         """Token ids of a space and ``rest``."""
         found = self.known.get(rest)
         if found is None:
@@ -149,13 +150,13 @@ class PieceBPE:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, with the end id."""
-        end = [np.array([self.end], np.int32)]
         if not text:
-            return end[0]
+            return np.array([self.end], np.int32)
         text = text.replace(" ", SPACE)
         # No piece reaches from a letter over a space, so words are encoded apart.
         plain = SPACE * 2 not in text and not text.startswith(SPACE)
-        return np.concatenate([*map(self._find, text.split(SPACE) if plain else _UNIT.findall(SPACE + text)), *end])
+        words = text.split(SPACE) if plain else _UNIT.findall(SPACE + text)
+        return np.frombuffer(b"".join([*map(self._find, words), self.end.to_bytes(4, sys.byteorder)]), np.int32)
 
     def decode(self, ids: str) -> str:
         """The text that :meth:`encode` got, but for U+2581, which comes back as a space; ``ids`` are joined by spaces."""
