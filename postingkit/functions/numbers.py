@@ -13,9 +13,11 @@ def _col(c: str | Column) -> Column:
 def midpoint(low: str | Column, high: str | Column) -> Column:
     """``(low + high) / 2`` in double precision.
 
-    Both bounds are cast to double before adding, so integer bounds never overflow.
+    Both bounds are cast to double before adding, so integer bounds never overflow; where
+    the sum is beyond a double's range, the halves are added.
     """
-    return (_col(low).cast("double") + _col(high).cast("double")) / F.lit(2.0)
+    a, b = _col(low).cast("double"), _col(high).cast("double")
+    return F.when(F.abs(a + b) == float("inf"), a / 2 + b / 2).otherwise((a + b) / 2)
 
 
 def round_half_up(value: str | Column, scale: int = 2) -> Column:

@@ -6,7 +6,8 @@ report needs: on the postings table, repeats are removed on the report's columns
 plus the version key (see ``plans.postings``), which keeps long text out of the
 shuffle.  Jobs that must store something (quarantine tables, the current-postings
 table, KPI reports) write into a new folder of the session's work folder
-(``spark.checkpoint.dir``) and return the stored table.
+(``spark.checkpoint.dir``) and return the stored table.  ``csv_report`` takes the path
+of CSV files instead of ``tables_dir``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from postingkit.operators import aggregates as agg
 from postingkit.operators.cleaning import drop_duplicate_rows, keep_ordered_range, parse_dates, require_values
 from postingkit.operators.pairs import term_pairs
 from postingkit.operators.profile import profile_columns
+from postingkit.plans import estimates
 from postingkit.plans import exports as E
 from postingkit.plans import openings
 from postingkit.plans import postings as P
@@ -173,6 +175,11 @@ def export_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.exports_report(spark, _exports(spark, tables_dir))["enriched"]
 
 
+def csv_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read postings from a CSV file of any size, or a folder of files, and store the six KPIs; returns the enriched table."""
+    return R.csv_report(spark, path)["enriched"]
+
+
 def kpi_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six KPIs computed by SQL over the enriched postings registered as the view ``jobs``."""
     view = S.register(_enriched(spark, tables_dir, *P.KPI_COLUMNS))
@@ -322,6 +329,11 @@ def annualized_salary_by_category(
     )
 
 
+def salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay of every posting estimated from its other fields, learnt from other jobs only."""
+    return estimates.salary_estimates(_postings(spark, tables_dir))
+
+
 def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skills that postings name together: the number of postings with both, and their lift."""
     tokens = P.skill_tokens(_enriched(spark, tables_dir, "preferred_skills"), keep=_KEY)

@@ -41,7 +41,7 @@ _TIMESTAMPS = ("posting_updated", "process_date")
 
 def export_header_names(exports: DataFrame) -> DataFrame:
     """Every export's raw header names and their normalized column names, by position."""
-    return header_names(exports, "export_id", "content", width=EXPORT_WIDTH)
+    return header_names(exports, "export_id", "content")
 
 
 def type_posting_fields(records: DataFrame) -> DataFrame:

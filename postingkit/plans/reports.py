@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from postingkit.plans import exports as E
 from postingkit.plans import postings as P
 from postingkit.sinks.tables import run_folder, write_table
-from postingkit.sources.csv_text import read_csv_files
+from postingkit.sources.csv_files import read_csv_files
 
 
 @contextmanager
@@ -87,8 +87,11 @@ def report(enriched: DataFrame) -> Iterator[dict[str, DataFrame]]:
 
 
 def csv_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The KPI report straight from CSV files at ``path`` (a file, folder or glob)."""
+    """The KPI report straight from CSV files at ``path`` (a file of any size, a folder or a glob).
+
+    Files are read as in :func:`~postingkit.sources.csv_files.read_csv_files`: in blocks,
+    with columns found by normalized header name.  A missing path or column fails.
+    """
     records = read_csv_files(spark, path, P.POSTING_COLUMNS, renames=E.EXPORT_RENAMES)
     typed = E.type_posting_fields(records).select(*P.POSTING_COLUMNS)
-    enriched = P.enrich_postings(P.clean_postings(typed))
-    return kpi_report(enriched, run_folder(spark, "csv_kpi_report"))
+    return kpi_report(P.enrich_postings(P.clean_postings(typed)), run_folder(spark, "csv_kpi_report"))

@@ -13,17 +13,16 @@ Header names are normalized with ``snake_case`` and mapped by name, so the
 column order and header case of a file do not matter.  Two names of one header
 that normalize alike make the job fail, naming both.
 
-Because each file is one row, files are spread over tasks like any rows and a
-large file list scales out; the work per file is bounded by its size.
+Here each file is one row, so files are spread over tasks like any rows.  Files of
+any size, which one row can't hold, are read by ``sources.csv_files``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postingkit.functions.text import snake_case_column
 
@@ -53,14 +52,15 @@ def csv_struct(record: str | Column, width: int) -> Column:
 
 
 # One field after a comma: a double-quoted section (doubled quotes inside) or a run of non-commas.
-FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def csv_split(record: str | Column) -> Column:
     """All fields of one CSV record as an array (any length); empty fields are NULL.
 
     A comma is put in front so that every field match starts with one and no
-    match is empty.  Used for header records, whose width is not known upfront.
+    match is empty.  Used for records whose width is not known upfront: headers, and
+    those of files wider than expected.
     """
     rec = F.col(record) if isinstance(record, str) else record
     raw = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1)
@@ -73,11 +73,6 @@ def csv_split(record: str | Column) -> Column:
     return F.transform(raw, clean)
 
 
-def struct_to_array(struct_col: str, width: int) -> Column:
-    """Array of the fields of a ``csv_struct`` column."""
-    return F.array(*[F.col(struct_col)[f"f{i}"] for i in range(width)])
-
-
 def normalized_header(header: Column, renames: Mapping[str, str] | None = None) -> Column:
     """Normalized column names of a header array, with ``renames`` applied afterwards."""
     names = F.transform(header, snake_case_column)
@@ -102,7 +97,7 @@ def header_collision_error(header: Column, names: Column, source: Column) -> Col
     return F.when(F.size(later_dupes) > 0, F.raise_error(message))
 
 
-def _headers(files: DataFrame, content_col: str, keep: Sequence[str], width: int,
+def _headers(files: DataFrame, content_col: str, keep: Sequence[str], *,
              renames: Mapping[str, str] | None, source: Column) -> DataFrame:
     """Files with their records, raw header array and checked, normalized names.
 
@@ -117,13 +112,13 @@ def _headers(files: DataFrame, content_col: str, keep: Sequence[str], width: int
     return named.select(*keep, "_source", "_records", "_header", F.coalesce(error, F.col("_names")).alias("_names"))
 
 
-def header_names(files: DataFrame, id_col: str, content_col: str, *, width: int,
+def header_names(files: DataFrame, id_col: str, content_col: str, *,
                  renames: Mapping[str, str] | None = None) -> DataFrame:
     """One row per file and header position: ``(id, position, raw_name, column_name)``.
 
     Fails when two names of one header normalize alike.
     """
-    checked = _headers(files, content_col, [id_col], width, renames, F.col(id_col))
+    checked = _headers(files, content_col, [id_col], source=F.col(id_col), renames=renames)
     exploded = checked.select(
         id_col, F.posexplode(F.arrays_zip(F.col("_header").alias("raw_name"), F.col("_names").alias("column_name")))
     )
@@ -135,6 +130,30 @@ def header_names(files: DataFrame, id_col: str, content_col: str, *, width: int,
     )
 
 
+def column_positions(names: Column, columns: Sequence[str], source: Column) -> Column:
+    """Positions of ``columns`` among a header's normalized names, from 1; one that is missing fails the job."""
+    found = F.transform(F.array(*map(F.lit, columns)), lambda c: F.array_position(names, c).cast("int"))
+    missing = F.array_join(F.filter(F.array(*map(F.lit, columns)), lambda c: ~F.array_contains(names, c)), "', '")
+    message = F.concat(F.lit("CSV column '"), missing, F.lit("' is missing in "), source.cast("string"))
+    return F.when(F.array_contains(found, 0), F.raise_error(message)).otherwise(found)
+
+
+def pick_fields(record: Column, positions: Column, columns: Sequence[str], width: int) -> Column:
+    """``columns`` of a CSV record as a struct of strings, each at its place in ``positions``.
+
+    Spark's parser takes a fixed number of fields, ``width``; records with a wanted
+    column beyond it are split by a pattern instead.  Use the struct inside a
+    generator: later filters then read plain columns and don't parse the record again.
+    """
+
+    def ordered(fields: Column) -> Column:
+        return F.struct(*[F.try_element_at(fields, F.element_at(positions, i + 1)).alias(c) for i, c in enumerate(columns)])
+
+    parsed = F.transform(F.array(csv_struct(record, width)), lambda st: F.array(*[st[f"f{i}"] for i in range(width)]))
+    fields = F.when(F.array_max(positions) <= width, parsed).otherwise(F.array(csv_split(record)))
+    return F.element_at(F.transform(fields, ordered), 1)
+
+
 def parse_csv_text(
     files: DataFrame,
     content_col: str,
@@ -148,76 +167,18 @@ def parse_csv_text(
     """One row per data record of each CSV text in ``content_col``.
 
     Output: the ``keep`` columns of the file's row, then ``columns`` as strings,
-    found by normalized header name (a column the header lacks is NULL).  Data
-    records are parsed as their first ``width`` fields (default ``len(columns)``);
-    a file whose header puts a requested column beyond that position fails the
-    job with a message naming the column and the file.  Repeated records
-    stay.  ``source_col`` names the file in collision errors (default: first of
-    ``keep``).
+    found by normalized header name.  A column that a file's header lacks fails the
+    job with a message naming the column and the file; fields that a record lacks
+    are NULL.  ``width`` is the usual number of fields (default ``len(columns)``);
+    wider files work too, but more slowly.  Repeated records stay.  ``source_col``
+    names the file in errors (default: first of ``keep``).
     """
     width = width or len(columns)
     source = F.col(source_col or (keep[0] if keep else content_col))
-    checked = _headers(files, content_col, keep, width, renames, source)
-    positions = F.array(*[F.array_position(F.col("_names"), F.lit(c)).cast("int") for c in columns])
-    beyond = F.filter(F.arrays_zip(positions.alias("p"), F.array(*[F.lit(c) for c in columns]).alias("c")),
-                      lambda x: x["p"] > width)
-    too_wide = F.when(
-        F.size(beyond) > 0,
-        F.raise_error(F.concat(
-            F.lit("CSV column '"), F.try_element_at(beyond, F.lit(1))["c"], F.lit("' is at position "),
-            F.try_element_at(beyond, F.lit(1))["p"].cast("string"), F.lit(f" of the header, beyond the {width} "),
-            F.lit("fields parsed per record, in "), F.col("_source").cast("string"),
-            F.lit("; pass a larger width"),
-        )),
-    )
-    with_pos = checked.select(*keep, "_records", F.coalesce(too_wide, positions).alias("_pos"))
-    # Records are parsed and their fields put in ``columns`` order inside the
-    # generator: its outputs are then plain columns, so later filters (cleaning)
-    # can neither be pushed into -- and repeat -- the parse nor inflate the
-    # generated code of the following stage.
+    checked = _headers(files, content_col, keep, source=source, renames=renames).where(F.size("_records") > 0)
+    positions = column_positions(F.col("_names"), columns, F.col("_source"))
+    with_pos = checked.select(*keep, "_records", positions.alias("_pos"))
+    # The fields of all records come out of one generator: its outputs are plain columns,
+    # so later filters (cleaning) can't be pushed into the parse and repeat it.
     data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    parsed = F.transform(data, lambda r: csv_struct(r, width))
-    as_arrays = F.transform(parsed, lambda st: F.array(*[st[f"f{i}"] for i in range(width)]))
-
-    def ordered(fields: Column) -> Column:
-        picks = []
-        for i, c in enumerate(columns):
-            p = F.element_at(F.col("_pos"), i + 1)
-            picks.append(F.when((p > 0) & (p <= width), F.element_at(fields, p)).alias(c))
-        return F.struct(*picks)
-
-    return with_pos.select(*keep, F.inline(F.transform(as_arrays, ordered)))
-
-
-def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str], *,
-                   renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV files under ``path`` (a file, folder or glob), each with its own header.
-
-    Each file is read whole and parsed as in :func:`parse_csv_text`; the output
-    carries the file's location as ``source_file``.  A missing path fails with
-    Spark's ``PATH_NOT_FOUND``.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")
-    )
-    return parse_csv_text(files, "content", columns, keep=["source_file"], renames=renames)
-
-
-def read_csv(
-    spark: SparkSession, path: str, *, schema: str | StructType | None = None, multi_line: bool = False,
-) -> DataFrame:
-    """Spark's CSV reader with a header row and normalized column names.
-
-    Types are inferred unless ``schema`` is given (inference costs an extra pass
-    over the files).  A doubled quote inside a quoted field is read as one quote.
-    ``multi_line`` allows line breaks inside quoted fields; it is off by default
-    because it stops a file from being split across tasks.  Header names go
-    through :func:`~postingkit.operators.cleaning.snake_case_columns`; a missing
-    path fails with Spark's ``PATH_NOT_FOUND``.  Use :func:`read_csv_files` when
-    files may differ in header order or case.
-    """
-    from postingkit.operators.cleaning import snake_case_columns
-
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return snake_case_columns(reader.csv(path))
+    return with_pos.select(*keep, F.inline(F.transform(data, lambda r: pick_fields(r, F.col("_pos"), columns, width))))

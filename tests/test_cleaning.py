@@ -114,7 +114,7 @@ def test_snake_case_columns_and_collisions(spark):
 
 
 def test_read_csv_with_spark_reader(spark, tmp_path):
-    from postingkit.sources.csv_text import read_csv
+    from postingkit.sources.csv_files import read_csv
 
     # A made-up file with a quoted comma, doubled quotes and a line break inside quotes.
     (tmp_path / "p.csv").write_text('Job ID,Business Title,Salary Range From\n1,"Lead, ""Ops""",5\n'

@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from postingkit.functions.text import snake_case
 from postingkit.plans import exports as E
 from postingkit.plans import postings as P
-from postingkit.sources.csv_text import header_names, parse_csv_text, read_csv_files
+from postingkit.sources.csv_text import header_names, parse_csv_text
 
 
 def _key(row):
@@ -80,20 +80,6 @@ def test_header_names_positions(spark, small_dir):
     assert row["raw_name"].lower() == "# of positions" and row["column_name"] == "#_of_positions"
 
 
-def test_read_csv_files_from_folder(spark, tmp_path):
-    folder = tmp_path / "csv"
-    folder.mkdir()
-    (folder / "a.csv").write_text("Job ID,Salary Range From\n1,10\n2,NaN\n", encoding="utf-8")
-    (folder / "b.csv").write_text("salary range from,JOB ID\n30.5,3\n", encoding="utf-8")
-    out = read_csv_files(spark, str(folder), ["job_id", "salary_range_from"])
-    assert sorted((r["job_id"], r["salary_range_from"]) for r in out.collect()) == [("1", "10"), ("2", "NaN"), ("3", "30.5")]
-
-
-def test_read_csv_missing_path_fails(spark, tmp_path):
-    with pytest.raises((AnalysisException, PySparkException)):
-        read_csv_files(spark, os.path.join(str(tmp_path), "missing"), ["job_id"]).collect()
-
-
 def test_export_clean_and_rejected_partition_distinct_records(spark, odd_dir):
     exports = spark.read.parquet(f"{odd_dir}/posting_exports.parquet")
     distinct = E.export_distinct(exports).count()
@@ -130,15 +116,19 @@ def test_header_names_match_python_csv(spark, odd_dir):
     assert sorted(got) == sorted(want)
 
 
-def test_requested_column_beyond_width_fails_loudly(spark):
-    files = spark.createDataFrame([(1, "A,Extra,B\n1,x,2\n")], "id long, content string")
-    with pytest.raises(Exception, match="'b' is at position 3"):
-        parse_csv_text(files, "content", ["a", "b"], keep=["id"]).collect()
-    wide = parse_csv_text(files, "content", ["a", "b"], keep=["id"], width=3)
-    assert [tuple(r) for r in wide.collect()] == [(1, "1", "2")]
+def test_files_wider_than_usual_are_read_whole(spark):
+    files = spark.createDataFrame([(1, "A,Extra,B\n1,x,2\n"), (2, 'b,a\n3,"4,""\n"\n'), (3, 'x,y,b,a\n,,"5,""",6\n7')], "id long, content string")
+    wide = parse_csv_text(files, "content", ["a", "b"], keep=["id"])
+    assert sorted(map(tuple, wide.collect()), key=str) == [(1, "1", "2"), (2, '4,"\n', "3"), (3, "6", '5,"'), (3, None, None)]
+
+
+def test_a_missing_column_fails_with_its_name_and_file(spark):
+    files = spark.createDataFrame([("f1", "A,B\n1,2\n"), ("f2", "A,C\n1,x\n")], "file string, content string")
+    with pytest.raises(Exception, match="'b' is missing in f2"):
+        parse_csv_text(files, "content", ["a", "b"], keep=["file"]).collect()
 
 
 def test_a_blank_header_name_keeps_its_position(spark):
     files = spark.createDataFrame([(1, "Job ID,,Level\n1,x,2\n"), (2, "")], "id long, content string")
-    out = header_names(files, "id", "content", width=3)
+    out = header_names(files, "id", "content")
     assert sorted(map(tuple, out.collect())) == [(1, 1, "Job ID", "job_id"), (1, 2, "", ""), (1, 3, "Level", "level")]

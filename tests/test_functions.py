@@ -177,3 +177,9 @@ def test_pearson_matches_numpy(spark):
     ys = [10.0, 9.0, 30.0, 31.0, 42.5, 50.0, 48.0]
     df = spark.createDataFrame(list(zip(xs, ys)), "x int, y double").repartition(3)
     assert df.agg(pearson("x", "y")).first()[0] == pytest.approx(np.corrcoef(xs, ys)[0, 1], rel=1e-12)
+
+
+def test_midpoint_of_huge_bounds_lies_between_them(spark):
+    rows = [(1e308, 1e308), (1e308, 1.2e308), (-1.7e308, -1.7e308), (1.0, 2.0), (None, 1.0)]
+    got = [r[0] for r in spark.createDataFrame(rows, "a double, b double").select(midpoint("a", "b")).collect()]
+    assert got == [1e308, 1.1e308, -1.7e308, 1.5, None]
