@@ -1,19 +1,20 @@
 """Phrases whose words occur together more often than apart, mined length by length.
 
-Texts become a relation of occurrences, sorted by piece of text and position.  To get
-the phrases of one more word, the occurrences of frequent phrases meet the words right
-behind them in a merge join, the new phrases are counted, and only occurrences of the
-frequent ones go on to the next length.
-
-The relation is stored in blocks of many texts, each a row with its columns as arrays.
-A block counts its own phrases first, so a phrase costs one row for each block and not
-one for each occurrence, however often it is used.
+Texts become a relation of occurrences, sorted by piece of text and position.  Two
+frequent phrases at adjacent positions overlap in all but one word each, so a merge join
+of the relation with itself gives the phrases of one more word.  These are counted, and
+only occurrences of the frequent ones stay for the next length.
+
+The relation is stored in blocks of many texts, each a row with the numbers of its phrases
+by position.  A block counts its own phrases first, so a phrase costs one row for
+each block and not one for each occurrence, however often it is used.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,16 @@ from postingkit.sources.tables import read_table
 #: Language of texts that have none.
 UNDETERMINED = "und"
 
-#: A task writes its blocks when they hold this many words, or one longer text.
-BLOCK_WORDS = 1_500_000
+#: A task writes a block when it holds this many words, or one longer text.
+BLOCK_WORDS = 4_000_000
+
+#: A phrase is named after a place that has it: its block's number, and in the last bits its number in the block.
+SLOT_BITS = 29
+#: Last bits of a block's number that count the blocks of one task.
+TASK_BITS = 12
+
+#: Rows that a task hands over at once.
+BATCH_ROWS = 100_000
 
 #: Stands for a border between pieces of text; this byte never occurs in UTF-8.
 BORDER = b"\xff"
@@ -40,80 +49,95 @@ def tokens(text: str) -> list[bytes]:
     return text.encode().lower().translate(_TO_BORDERS).replace(BORDER, b" \xff ").split()
 
 
-def _block(lang: str, numbers: dict[bytes, int], parts: list[np.ndarray]) -> pa.RecordBatch:
-    slots = np.concatenate(parts)
-    words = [w.decode() for w in numbers if w != BORDER]
-    counts = np.bincount(slots[slots >= 0], minlength=len(words))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([slots.tobytes()]), pa.array([words], pa.list_(pa.string())), pa.array([counts])],
-        names=["lang", "slots", "word", "n"],
-    )
+def _block(numbers: dict[str, dict[bytes, int]], parts: list[np.ndarray]) -> pa.RecordBatch:
+    at = np.concatenate(parts)
+    rows = sorted((i, lang, word) for lang, words in numbers.items() for word, i in words.items() if i >= 0)
+    counts = np.bincount(at[at >= 0], minlength=len(rows))
+    columns = [[at.tobytes()], [[lang for _, lang, _ in rows]], [[word.decode() for _, _, word in rows]], [counts]]
+    types = pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names=["at", "lang", "word", "n"])
 
 
 def occurrences(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Blocks of texts in one language: the word at each position (``slots``) and each ``word`` with its count ``n``."""
+    """Blocks of texts: ``at`` has a word's number for each position, -1 at borders; ``lang``, ``word`` and count ``n`` list the words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, size = {}, 0
+        numbers, parts, size = {}, [], 0
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if name not in blocks:
-                    numbers = defaultdict(None, {BORDER: -1})
-                    numbers.default_factory = lambda numbers=numbers: len(numbers) - 1
-                    blocks[name] = numbers, []
-                numbers, parts = blocks[name]
+                if not size:
+                    new = count()
+                if name not in numbers:
+                    numbers[name] = defaultdict(new.__next__, {BORDER: -1})
                 found = [*tokens(value), BORDER]
-                parts.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+                parts.append(np.fromiter(map(numbers[name].__getitem__, found), np.int32, len(found)))
                 size += len(found)
                 if size >= BLOCK_WORDS:
-                    yield from (_block(k, *v) for k, v in blocks.items())
-                    blocks, size = {}, 0
-        yield from (_block(k, *v) for k, v in blocks.items())
+                    yield _block(numbers, parts)
+                    numbers, parts, size = {}, [], 0
+        if size:
+            yield _block(numbers, parts)
 
     source = docs.select(
         F.coalesce(F.col(quoted(lang)), F.lit(UNDETERMINED)), F.coalesce(F.col(quoted(text)), F.lit(""))
     ).toDF("lang", "text")
-    found = source.mapInArrow(run, "lang string, slots binary, word array<string>, n array<long>")
-    return found.withColumn("block", F.monotonically_increasing_id())
+    found = source.mapInArrow(run, "at binary, lang array<string>, word array<string>, n array<long>")
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    too_many = F.raise_error(F.lit("A task has too many blocks: use smaller partitions")).cast("long")
+    block = F.spark_partition_id().cast("long") * 2**TASK_BITS + F.when(in_task < 2**TASK_BITS, in_task).otherwise(too_many)
+    return found.withColumn("block", block)
 
 
-def _longer(words: np.ndarray, phrases: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Join phrases of ``size`` words with the word behind them; both are numbers by position, -1 for none.
+def _pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions with a phrase at the next one too, and both phrases' numbers in one."""
+    place = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
+    return place, at[place].astype(np.int64) << 32 | at[place + 1]
 
-    Returns the new phrases' slots by position, and for each slot its phrase, word and count.
-    """
-    slots = np.full(len(words), -1, np.int32)
-    at = np.flatnonzero((phrases[: len(words) - size] >= 0) & (words[size:] >= 0))
-    left, left_at = np.unique(phrases[at], return_inverse=True)
-    right, right_at = np.unique(words[at + size], return_inverse=True)
-    pairs, slots[at], n = np.unique(left_at * len(right) + right_at, return_inverse=True, return_counts=True)
-    return slots, left[pairs // max(1, len(right))], right[pairs % max(1, len(right))], n
+
+def longer_phrases(relation: DataFrame) -> DataFrame:
+    """Each block's phrases of one more word, as the two phrases in them: ``place``, ``left``, ``right`` and count ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, block in enumerate(batch["block"].to_pylist()):
+                ids = batch["ids"][i].values.to_numpy()
+                pairs, n = np.unique(_pairs(np.frombuffer(batch["at"][i].as_buffer(), np.int32))[1], return_counts=True)
+                for a in range(0, len(pairs), BATCH_ROWS):
+                    some = pairs[a : a + BATCH_ROWS]
+                    place = (block << SLOT_BITS) + np.arange(a, a + len(some))
+                    columns = place, ids[some >> 32], ids[some & 0xFFFFFFFF], n[a : a + BATCH_ROWS]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["place", "left", "right", "n"])
+
+    return relation.select("block", "at", "ids").mapInArrow(run, "place long, left long, right long, n long")
 
 
-def extend(relation: DataFrame, size: int) -> DataFrame:
-    """From the occurrences of phrases of ``size`` words to those with the next word.
+def keep_frequent(relation: DataFrame, frequent: DataFrame, longer: bool) -> DataFrame:
+    """The relation of the ``frequent`` phrases, which are the relation's own or ``longer`` by one word.
 
-    ``kept`` has each block's frequent phrases, their slots with their numbers; all
-    other occurrences end here.
+    ``at`` has a phrase's number for each position where one starts, -1 elsewhere, and
+    ``ids`` the names that these numbers stand for.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                slots = np.frombuffer(row["slots"][0].as_buffer(), np.int32)
-                kept = row["kept"].flatten()  # its fields, one after another
-                numbers = np.full(int(slots.max(initial=-1)) + 2, -1, np.int64)  # the last one is for slot -1
-                numbers[kept.field("slot").to_numpy()] = kept.field("id").to_numpy()
-                phrases = numbers[slots]
-                words = phrases if size == 1 else np.frombuffer(row["words"][0].as_buffer(), np.int64)
-                slots, left, right, n = _longer(words, phrases, size)
-                columns = [row["lang"], row["block"], pa.array([words.tobytes()]), pa.array([slots.tobytes()])]
-                columns += [pa.array([x], pa.list_(pa.int64())) for x in (left, right, n)]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "block", "words", "slots", "left", "right", "n"])
-
-    schema = "lang string, block long, words binary, slots binary, left array<long>, right array<long>, n array<long>"
-    return relation.mapInArrow(run, schema)
+                at, kept = np.frombuffer(batch["at"][i].as_buffer(), np.int32), batch["kept"][i].values
+                place = np.flatnonzero(at >= 0)
+                slots, size = at[place], int(at.max(initial=-1)) + 1
+                if longer:
+                    place, pairs = _pairs(at)
+                    distinct, slots = np.unique(pairs, return_inverse=True)
+                    size = len(distinct)
+                numbers = np.full(size, -1, np.int32)
+                numbers[kept.field("slot").to_numpy()] = np.arange(len(kept))
+                new = np.full(len(at), -1, np.int32)
+                new[place] = numbers[slots]
+                columns = [batch["block"].slice(i, 1), pa.array([new.tobytes()]), pa.array([kept.field("id").to_numpy()])]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "at", "ids"])
+
+    slot = F.col("place").bitwiseAND(F.lit(2**SLOT_BITS - 1)).cast("int").alias("slot")
+    kept = frequent.groupBy(F.shiftright("place", SLOT_BITS).alias("block")).agg(F.collect_list(F.struct(slot, "id")).alias("kept"))
+    return relation.select("block", "at").join(kept, "block").mapInArrow(run, "block long, at binary, ids array<long>")
 
 
 def frequent_phrases(docs: DataFrame, text: str, lang: str, min_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -123,28 +147,27 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, min_count: int, long
     each, and the number of words ``n`` of each ``lang``.
     """
     folder = run_folder(docs.sparkSession, "phrases")
-    relation = write_table(occurrences(docs, text, lang), f"{folder}/occurrences_1")
-    totals = relation.groupBy("lang").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    relation = write_table(occurrences(docs, text, lang), f"{folder}/occurrences_0")
+    words = relation.select("block", F.posexplode(F.arrays_zip("lang", "word", "n")).alias("slot", "group"))
+    groups = words.select((F.col("block") * 2**SLOT_BITS + F.col("slot")).alias("place"), "group.*")
+    totals = groups.groupBy("lang").agg(F.sum("n").alias("n"))
     phrases: list[DataFrame] = []
     for size in range(1, longest + 1):
-        key = ["word"] if size == 1 else ["left", "right"]
-        groups = relation.select("lang", "block", F.posexplode(F.arrays_zip(*key, "n")).alias("slot", "group"))
-        groups = groups.select("lang", "block", "slot", "group.*")
-        found = groups.groupBy("lang", *key).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-        found = write_table(found.withColumn("id", F.monotonically_increasing_id()), f"{folder}/found_{size}")
+        key = ["lang", "word"] if size == 1 else ["left", "right"]
+        same = Window.partitionBy(*key)
+        counted = groups.select("*", F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id"))
+        frequent = write_table(counted.where(F.col("a") >= min_count).drop("n"), f"{folder}/frequent_{size}")
+        found = frequent.where("place = id")
         if size == 1:
-            named = found.select("lang", "id", F.col("word").alias("phrase"), "a")
+            named = found.select("id", "lang", F.col("word").alias("phrase"), "a")
         else:
-            before = phrases[-1].select(F.col("id").alias("left"), F.col("phrase").alias("first"))
-            last = phrases[0].select(F.col("id").alias("right"), F.col("phrase").alias("last"))
-            text_of = F.concat_ws(" ", "first", "last").alias("phrase")
-            named = found.join(before, "left").join(last, "right").select("lang", "id", text_of, "a")
+            left = phrases[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("first"))
+            right = phrases[-1].select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))
+            named = found.join(left, "left").join(right, "right").select("id", "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "a")
         phrases.append(write_table(named.withColumn("size", F.lit(size)), f"{folder}/phrases_{size}"))
         if size < longest:
-            kept = groups.join(found, ["lang", *key]).groupBy("block").agg(F.collect_list(F.struct("slot", "id")).alias("kept"))
-            stored = relation.select("lang", "block", "slots", *(["words"] if size > 1 else []))
-            relation = extend(stored.join(kept, "block"), size)
-            relation = write_table(relation if size + 1 < longest else relation.drop("words", "slots"), f"{folder}/occurrences_{size + 1}")
+            relation = write_table(keep_frequent(relation, frequent, longer=size > 1), f"{folder}/occurrences_{size}")
+            groups = longer_phrases(relation)
     united = phrases[0]
     for more in phrases[1:]:
         united = united.unionByName(more)

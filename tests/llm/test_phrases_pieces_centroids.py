@@ -42,6 +42,7 @@ def _phrases(rows, min_count, top):
 
 def test_phrases_follow_the_rules(spark, monkeypatch):
     monkeypatch.setattr(collocations, "BLOCK_WORDS", 150)
+    monkeypatch.setattr(collocations, "BATCH_ROWS", 7)
     chance = random.Random(5)
     words = ["new", "York", "city", "É", "é", "is", "is", "big one", "Big,", "so\n", "a.b", "\t", "end!"]
     rows = [(chance.choice(["en", "en", "de", None, "und"]), " ".join(chance.choices(words, k=chance.randint(0, 40)))) for _ in range(150)]
