@@ -13,9 +13,10 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import pairwise
+from operator import add
 
 import ahocorasick
 import numpy as np
@@ -29,8 +30,8 @@ from postingkit.sources.tables import read_table
 #: Stands for a space inside pieces.
 SPACE = "▁"
 
-#: A task forgets its encoded words and compared neighbours beyond these numbers, which bounds its memory.
-MOST_UNITS, MOST_PAIRS = 200_000, 200_000
+#: A task forgets its encoded words, parts of words and compared neighbours beyond these numbers, which bounds its memory.
+MOST_UNITS, MOST_PAIRS = 250_000, 250_000
 
 #: Longer words are encoded each time they occur, since they rarely come back.
 LONGEST_KEPT = 100
@@ -72,13 +73,17 @@ class PieceBPE:
         self.shorter: dict[str, str | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
         # Backwards, a match that ends at a place is a piece that starts there.
-        self.pieces = ahocorasick.Automaton()
+        self.backwards, self.forwards = ahocorasick.Automaton(), ahocorasick.Automaton()
         own = {p for p in self.ids if self.merge(p) == [p]}
         for piece in own:
-            self.pieces.add_word(piece[::-1], piece)
+            self.backwards.add_word(piece[::-1], piece)
+            self.forwards.add_word(piece, piece)
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in own), None)
-        self.pieces.make_automaton()
+        self.backwards.make_automaton()
+        self.forwards.make_automaton()
+        self.neighbours = {p[i : i + 2] for p in own for i in range(len(p) - 1)}
 
     def merge(self, text: str) -> list[str]:
         """Merge the letters of a short text: always the pair that makes the best piece, the leftmost of equal ones."""
@@ -105,13 +110,17 @@ class PieceBPE:
 
     def _encode_letters(self, text: str) -> list[str]:
         """Pieces of a text that has only known letters."""
+        # Often the longest pieces go together, so that no step back is needed.
+        parts = [piece for _, piece in self.forwards.iter_long(text)]
+        if all(map(self.go_together, parts, parts[1:])):
+            return parts
         n = len(text)
         longest: list[str] = [""] * n
-        for end, piece in self.pieces.iter(text[::-1]):
+        for end, piece in self.backwards.iter(text[::-1]):
             if not longest[n - 1 - end]:  # the longest one comes first
                 longest[n - 1 - end] = piece
         failed = bytearray(n // 8 + 1)
-        parts: list[str] = []
+        parts = []
         at, piece = 0, longest[0]
         while True:
             while piece is not None:
@@ -129,23 +138,43 @@ class PieceBPE:
                 last = parts.pop()
                 at, piece = at - len(last), self.shorter[last]
 
+    def _runs(self, unit: str) -> Iterator[str]:
+        """Cut a text between letters that are neighbours in no piece, since nothing merges there."""
+        start = 0
+        for i, pair in enumerate(map(add, unit, unit[1:]), 1):
+            if pair not in self.neighbours:
+                yield unit[start:i]
+                start = i
+        yield unit[start:]
+
     def encode_unit(self, unit: str) -> bytes:
-        """Token ids, as 32-bit integers, of a text without spaces after other letters; letters without a piece become bytes."""
-        ids: list[int] = []
-        for known, run in groupby(unit, self.letters.__contains__):
-            part = "".join(run)
-            ids += [self.ids[p] for p in self._encode_letters(part)] if known else [self.bytes[b] for b in part.encode()]
-        return np.array(ids, np.int32).tobytes()
+        """Token ids, as 32-bit integers, of a text without spaces behind other letters; letters without a piece become bytes."""
+        found = []
+        for run in self._runs(unit):
+            ids = self.known.get(run)
+            if ids is None:
+                known = run in self.letters or len(run) > 1
+                numbers = [self.ids[p] for p in self._encode_letters(run)] if known else [self.bytes[b] for b in run.encode()]
+                ids = np.array(numbers, np.int32).tobytes()
+                self._keep(run, ids)
+            found.append(ids)
+        return b"".join(found)
+
+    def _keep(self, text: str, ids: bytes) -> None:
+        if len(text) <= LONGEST_KEPT:
+            if len(self.known) >= MOST_UNITS:
+                self.known.clear()
+            self.known[text] = ids
 
     def _find(self, rest: str) -> bytes:
         """Token ids of a space and ``rest``."""
-        found = self.known.get(rest)
+        found = self.after_space.get(rest)
         if found is None:
             found = self.encode_unit(SPACE + rest)
             if len(rest) <= LONGEST_KEPT:
-                if len(self.known) >= MOST_UNITS:
-                    self.known.clear()
-                self.known[rest] = found
+                if len(self.after_space) >= MOST_UNITS:
+                    self.after_space.clear()
+                self.after_space[rest] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:
