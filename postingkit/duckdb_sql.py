@@ -361,3 +361,30 @@ SELECT month, agency, count(DISTINCT job_id) FILTER (last_day IS NOT NULL) AS op
 FROM months JOIN dated ON day < month + INTERVAL 1 MONTH AND (last_day IS NULL OR (last_day >= month AND last_day >= day))
 GROUP BY month, agency
 """
+
+TOP_CATEGORIES_BY_EXPORT = f"""
+WITH known AS (
+    SELECT export_id, p.* FROM posting_exports JOIN (SELECT DISTINCT * FROM postings) p ON process_date <= exported_at
+    QUALIFY row_number() OVER (PARTITION BY export_id, job_id, posting_type ORDER BY posting_updated DESC) = 1
+), clean AS (SELECT *, (salary_range_from + salary_range_to) / 2.0 AS avg_salary FROM ({_PARSED} FROM known) WHERE {_VALID})
+SELECT export_id, job_category, count(*) AS job_count, {_mean2('avg_salary')} AS avg_sal FROM clean GROUP BY export_id, job_category
+QUALIFY row_number() OVER (PARTITION BY export_id ORDER BY job_count DESC, job_category NULLS LAST) <= 10"""
+
+DAYS_OPEN_BY_CATEGORY = f"""
+WITH latest AS (
+    SELECT DISTINCT ON (job_id, posting_type) * FROM postings ORDER BY job_id, posting_type, posting_updated DESC
+), dated AS (
+    SELECT job_category, {_date('posting_date')} AS start,
+           coalesce({_date('post_until')}, TRY_CAST(try_strptime(trim(post_until), '%d-%b-%Y') AS DATE)) AS finish
+    FROM latest WHERE {_date('posting_date')} IS NOT NULL
+), seen AS (
+    SELECT job_category, finish IS NOT NULL AND finish <= max(start) OVER () AS closed,
+           date_diff('day', start, CASE WHEN closed THEN finish ELSE max(start) OVER () END) AS days, start, finish FROM dated
+), times AS (SELECT * FROM seen WHERE finish IS NULL OR finish >= start), counts AS (
+    SELECT a.job_category, a.days, count(*) FILTER (closed) AS ended,
+           (SELECT count(*) FROM times b WHERE b.job_category IS NOT DISTINCT FROM a.job_category AND b.days >= a.days) AS at_risk
+    FROM times a GROUP BY a.job_category, a.days
+)
+SELECT job_category, CAST(days AS INTEGER) AS days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY job_category ORDER BY days) AS share_open
+FROM counts QUALIFY ended > 0"""

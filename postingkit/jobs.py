@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingkit.functions.numbers import mean_half_up, midpoint
-from postingkit.functions.text import collapse_spaces
 from postingkit.operators import aggregates as agg
 from postingkit.operators.cleaning import drop_duplicate_rows, keep_ordered_range, parse_dates, require_values
 from postingkit.operators.pairs import term_pairs
 from postingkit.operators.profile import profile_columns
-from postingkit.plans import estimates
+from postingkit.plans import agencies, estimates
 from postingkit.plans import exports as E
-from postingkit.plans import openings
+from postingkit.plans import history, openings
 from postingkit.plans import postings as P
 from postingkit.plans import reports as R
 from postingkit.plans import sql_kpis as S
@@ -92,13 +91,13 @@ def latest_posting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw agency names matching no registered agency (ignoring case and spacing), with row counts."""
-    distinct = drop_duplicate_rows(_postings(spark, tables_dir).select(*_KEY, "agency"))
-    counts = distinct.groupBy("agency").agg(F.count(F.lit(1)).alias("rows"))
-    registry = read_table(spark, tables_dir, AGENCIES, P.AGENCIES_SCHEMA).select(
-        F.lower(collapse_spaces("agency_name")).alias("_name")
-    ).distinct()
-    named = counts.withColumn("_name", F.lower(collapse_spaces("agency")))
-    return named.join(registry, "_name", "left_anti").select("agency", "rows")
+    return agencies.unknown_agencies(_postings(spark, tables_dir), read_table(spark, tables_dir, AGENCIES, P.AGENCIES_SCHEMA))
+
+
+def agency_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest registered name for every agency name that the registry lacks."""
+    registry = read_table(spark, tables_dir, AGENCIES, P.AGENCIES_SCHEMA)
+    return agencies.agency_name_suggestions(_postings(spark, tables_dir), registry)
 
 
 # ----------------------------------------------------------------------- features
@@ -346,6 +345,17 @@ def open_jobs_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return openings.open_jobs_by_month(latest_versions(versions, ["job_id", "posting_type"], "posting_updated"))
 
 
+def days_open_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long postings stay open in each job category, allowing for those that are still open."""
+    versions = _postings(spark, tables_dir).select(*_KEY, "job_category", *P.DATE_COLUMNS)
+    return openings.days_open(latest_versions(versions, ["job_id", "posting_type"], "posting_updated"), "job_category")
+
+
+def top_categories_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top ten job categories as they stood when each export was written."""
+    return history.top_categories_by_export(_postings(spark, tables_dir), _exports(spark, tables_dir))
+
+
 def postings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, distinct and most frequent values and the range of every column of the raw postings."""
     return profile_columns(_postings(spark, tables_dir))

@@ -40,3 +40,22 @@ def open_jobs_by_month(current: DataFrame) -> DataFrame:
     both = closing.unionByName(lasting, allowMissingColumns=True)
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
     return both.groupBy("month", "agency").agg(total("open_jobs"), total("open_ended_jobs"))
+
+
+def days_open(current: DataFrame, by: str) -> DataFrame:
+    """How long postings stay open in each group ``by``: the share still open after each number of days.
+
+    Postings that are open on the last day, the latest posting date, count for as long as
+    they were seen (a product-limit estimate): ``at_risk`` were open for ``days`` or
+    longer, ``ended`` of them ended then, and ``share_open`` multiplies the shares that stayed.
+    """
+    end = F.coalesce(parse_iso_date("post_until"), parse_month_name_date("post_until"))
+    rows = current.select(by, parse_iso_date("posting_date").alias("start"), end.alias("end")).where("start is not null")
+    last = rows.agg(F.max("start")).scalar()
+    rows = rows.where("end is null or end >= start").withColumn("closed", F.coalesce(F.col("end") <= last, F.lit(False)))
+    days = F.datediff(F.when(F.col("closed"), F.col("end")).otherwise(last), "start").alias("days")
+    counts = rows.groupBy(by, days).agg(F.count(F.lit(1)).alias("n"), F.count_if("closed").alias("ended"))
+    upwards, downwards = Window.partitionBy(by).orderBy("days"), Window.partitionBy(by).orderBy(F.desc("days"))
+    at_risk = counts.withColumn("at_risk", F.sum("n").over(downwards))
+    share = F.product(1 - F.col("ended") / F.col("at_risk")).over(upwards).alias("share_open")
+    return at_risk.select(by, "days", "at_risk", "ended", share).where("ended > 0")

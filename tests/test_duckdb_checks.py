@@ -54,6 +54,8 @@ CHECKS = {
     "annualized_salary_by_category": (jobs.annualized_salary_by_category, sql.ANNUALIZED_SALARY_BY_CATEGORY),
     "skill_pairs": (jobs.skill_pairs, sql.SKILL_PAIRS),
     "open_jobs_by_month": (jobs.open_jobs_by_month, sql.OPEN_JOBS_BY_MONTH),
+    "top_categories_by_export": (jobs.top_categories_by_export, sql.TOP_CATEGORIES_BY_EXPORT),
+    "days_open_by_category": (jobs.days_open_by_category, sql.DAYS_OPEN_BY_CATEGORY),
 }
 
 
@@ -85,7 +87,7 @@ def tables(request):
     folder = request.getfixturevalue(request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("postings", "agencies"):
+    for t in ("postings", "agencies", "posting_exports"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return folder, con
 
