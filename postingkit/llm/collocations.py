@@ -49,12 +49,25 @@ def tokens(text: str) -> list[bytes]:
     return text.encode().lower().translate(_TO_BORDERS).replace(BORDER, b" \xff ").split()
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then all second ones, and so on: the high ones are mostly alike and compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _block(numbers: dict[str, dict[bytes, int]], parts: list[np.ndarray]) -> pa.RecordBatch:
     at = np.concatenate(parts)
-    rows = sorted((i, lang, word) for lang, words in numbers.items() for word, i in words.items() if i >= 0)
-    counts = np.bincount(at[at >= 0], minlength=len(rows))
-    columns = [[at.tobytes()], [[lang for _, lang, _ in rows]], [[word.decode() for _, _, word in rows]], [counts]]
-    types = pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64())
+    counts = np.bincount(at[at >= 0])
+    langs, texts = [""] * len(counts), [b""] * len(counts)
+    for lang, words in numbers.items():
+        for word, i in words.items():
+            if i >= 0:
+                langs[i], texts[i] = lang, word
+    columns = [[_packed(at)], [langs], [texts], [counts]]
+    types = pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64())  # words are valid UTF-8
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names=["at", "lang", "word", "n"])
 
 
@@ -101,7 +114,7 @@ def longer_phrases(relation: DataFrame) -> DataFrame:
         for batch in batches:
             for i, block in enumerate(batch["block"].to_pylist()):
                 ids = batch["ids"][i].values.to_numpy()
-                pairs, n = np.unique(_pairs(np.frombuffer(batch["at"][i].as_buffer(), np.int32))[1], return_counts=True)
+                pairs, n = np.unique(_pairs(_unpacked(batch["at"][i]))[1], return_counts=True)
                 for a in range(0, len(pairs), BATCH_ROWS):
                     some = pairs[a : a + BATCH_ROWS]
                     place = (block << SLOT_BITS) + np.arange(a, a + len(some))
@@ -121,7 +134,7 @@ def keep_frequent(relation: DataFrame, frequent: DataFrame, longer: bool) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                at, kept = np.frombuffer(batch["at"][i].as_buffer(), np.int32), batch["kept"][i].values
+                at, kept = _unpacked(batch["at"][i]), batch["kept"][i].values
                 place = np.flatnonzero(at >= 0)
                 slots, size = at[place], int(at.max(initial=-1)) + 1
                 if longer:
@@ -132,7 +145,7 @@ def keep_frequent(relation: DataFrame, frequent: DataFrame, longer: bool) -> Dat
                 numbers[kept.field("slot").to_numpy()] = np.arange(len(kept))
                 new = np.full(len(at), -1, np.int32)
                 new[place] = numbers[slots]
-                columns = [batch["block"].slice(i, 1), pa.array([new.tobytes()]), pa.array([kept.field("id").to_numpy()])]
+                columns = [batch["block"].slice(i, 1), pa.array([_packed(new)]), pa.array([kept.field("id").to_numpy()])]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "at", "ids"])
 
     slot = F.col("place").bitwiseAND(F.lit(2**SLOT_BITS - 1)).cast("int").alias("slot")
@@ -156,7 +169,9 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, min_count: int, long
         key = ["lang", "word"] if size == 1 else ["left", "right"]
         same = Window.partitionBy(*key)
         counted = groups.select("*", F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id"))
-        frequent = write_table(counted.where(F.col("a") >= min_count).drop("n"), f"{folder}/frequent_{size}")
+        counted = counted.where(F.col("a") >= min_count)
+        once = [F.when(F.col("place") == F.col("id"), F.col(c)).alias(c) for c in (*key, "a")]  # all other places need only the name
+        frequent = write_table(counted.select("place", "id", *once), f"{folder}/frequent_{size}")
         found = frequent.where("place = id")
         if size == 1:
             named = found.select("id", "lang", F.col("word").alias("phrase"), "a")
