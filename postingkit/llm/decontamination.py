@@ -109,8 +109,9 @@ def _contained(docs: DataFrame, own: DataFrame, text: str, words: int, containme
 
 def without_items(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` without the rows whose text contains an item; options as for :func:`contained_items`."""
-    found = contained_items(docs, items, text, **options).select(F.col("digest").alias("found")).distinct()
-    return docs.join(found, text_digest(text) == F.col("found"), "left_anti")
+    found = contained_items(docs, items, text, **options).select("digest").distinct()
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), text_digest(text).alias("digest"))
+    return rows.join(found, "digest", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
         at = text.find("@", last)
     for m in _DIGITS.finditer(text):
         parts = m[0].split(".")
-        if len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts):
+        if len(parts) == 4 and all(len(p := x.lstrip("0")) <= 3 and int(p or "0") <= 255 for x in parts):
             found.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         digits = _digits(m[0])

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from postingkit.llm.byte_bpe import ragged_take
 from postingkit.llm.rows import map_texts
 from postingkit.sources.tables import read_table
 
@@ -68,7 +69,9 @@ class PieceBPE:
         self.letters = {p for p in self.ids if len(p) == 1}
         if any(set(p) - self.letters or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("pieces must consist of one-letter pieces, with spaces at their start only")
-        self.by_id = {str(i): x for i, x in enumerate(texts)}
+        self.flat = np.frombuffer(b"".join(texts), np.uint8)
+        self.lengths = np.array([*map(len, texts)], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.end = proto.trainer_spec.eos_id
         self.shorter: dict[str, str | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
@@ -110,18 +113,22 @@ class PieceBPE:
 
     def _encode_letters(self, text: str) -> list[str]:
         """Pieces of a text that has only known letters."""
-        # Often the longest pieces go together, so that no step back is needed.
         parts = [piece for _, piece in self.forwards.iter_long(text)]
-        if all(map(self.go_together, parts, parts[1:])):
+        together = self.fits.get
+        for i in range(1, len(parts)):
+            pair = parts[i - 1], parts[i]
+            fit = together(pair)
+            if not (self.go_together(*pair) if fit is None else fit):
+                break
+        else:  # the longest pieces go together, so that no step back is needed
             return parts
-        n = len(text)
+        piece, parts = self.shorter[parts[i]], parts[:i]
+        at, n = sum(map(len, parts)), len(text)
         longest: list[str] = [""] * n
-        for end, piece in self.backwards.iter(text[::-1]):
+        for end, match in self.backwards.iter(text[::-1]):
             if not longest[n - 1 - end]:  # the longest one comes first
-                longest[n - 1 - end] = piece
+                longest[n - 1 - end] = match
         failed = bytearray(n // 8 + 1)
-        parts = []
-        at, piece = 0, longest[0]
         while True:
             while piece is not None:
                 end = at + len(piece)
@@ -166,17 +173,6 @@ class PieceBPE:
                 self.known.clear()
             self.known[text] = ids
 
-    def _find(self, rest: str) -> bytes:
-        """Token ids of a space and ``rest``."""
-        found = self.after_space.get(rest)
-        if found is None:
-            found = self.encode_unit(SPACE + rest)
-            if len(rest) <= LONGEST_KEPT:
-                if len(self.after_space) >= MOST_UNITS:
-                    self.after_space.clear()
-                self.after_space[rest] = found
-        return found
-
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, with the end id."""
         if not text:
@@ -185,11 +181,19 @@ class PieceBPE:
         # No piece reaches from a letter over a space, so words are encoded apart.
         plain = SPACE * 2 not in text and not text.startswith(SPACE)
         words = text.split(SPACE) if plain else _UNIT.findall(SPACE + text)
-        return np.frombuffer(b"".join([*map(self._find, words), self.end.to_bytes(4, sys.byteorder)]), np.int32)
+        known = self.after_space
+        if len(known) >= MOST_UNITS:
+            known.clear()
+        once = {}  # long words rarely come back
+        for rest in set(words).difference(known):
+            (known if len(rest) <= LONGEST_KEPT else once)[rest] = self.encode_unit(SPACE + rest)
+        found = map(known.__getitem__, words) if not once else [once[w] if w in once else known[w] for w in words]
+        return np.frombuffer(b"".join([*found, self.end.to_bytes(4, sys.byteorder)]), np.int32)
 
     def decode(self, ids: str) -> str:
         """The text that :meth:`encode` got, but for U+2581, which comes back as a space; ``ids`` are joined by spaces."""
-        return b"".join(map(self.by_id.__getitem__, ids.split())).decode("utf-8", "replace").removeprefix(" ")
+        numbers = np.fromstring(ids, np.int64, sep=" ")
+        return ragged_take(self.flat, self.starts[numbers], self.lengths[numbers]).tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)

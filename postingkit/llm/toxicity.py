@@ -100,8 +100,9 @@ def fit(
 
 
 def _share(key: str, share: float) -> Column:
-    """True for about ``share`` of the keys, always the same ones."""
-    return F.pmod(F.xxhash64(F.lit("fit"), F.col(quoted(key))), F.lit(1_000_000)) < int(share * 1_000_000)
+    """True for about ``share`` of the keys, always the same ones, however small the share is."""
+    number = F.xxhash64(F.lit("fit"), F.col(quoted(key))).bitwiseAND(F.lit(2**63 - 1))
+    return number < F.lit(min(int(share * 2**63), 2**63 - 1))
 
 
 def _feature_counts(texts: DataFrame) -> DataFrame:

@@ -214,3 +214,34 @@ def test_masking_keeps_columns_with_odd_names(spark):
     out = personal_data.mask_personal_data(docs)
     assert out.columns == docs.columns
     assert sorted(map(tuple, out.collect()), key=lambda r: r[1]) == [("mail <email>", 1, 2), (None, 3, 4)]
+
+
+def test_small_shares_of_many_keys_are_met(spark):
+    keys = spark.range(4_000_000).withColumnRenamed("id", "key")
+    picked = lambda share: keys.where(toxicity._share("key", share)).count()
+    assert picked(1) == 4_000_000 and abs(picked(0.001) - 4000) < 400 and 0 < picked(2.5e-6) < 30
+    # The share of 9,000 among 50 billion rows still picks the smallest hashes.
+    smallest = F.xxhash64(F.lit("fit"), F.col("key")).bitwiseAND(F.lit(2**63 - 1))
+    assert int(9000 / 50e9 * 2**63) > keys.agg(F.min(smallest)).first()[0] / 10
+
+
+def test_labels_outside_training_change_no_score(spark):
+    # Made-up texts; every third one is labelled as toxic.
+    docs = spark.createDataFrame([(i, f"word{i % 7} " + ("grubbish" if i % 3 == 0 else "fine")) for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    learnt = F.col("doc_id") % 5 != 0
+    changed = labels.withColumn("toxic", F.when(learnt, F.col("toxic")).otherwise(1 - F.col("toxic")))
+    scores = [toxicity.score(docs, toxicity.train(docs.where(learnt), x.where(learnt))).select("doc_id", "score").collect() for x in (labels, changed)]
+    assert sorted(scores[0]) == sorted(scores[1]) and len({round(r["score"], 3) for r in scores[0]}) > 1
+
+
+def test_long_runs_of_zeros_in_addresses():
+    text = "0" * 5000 + ".1.1.1 and " + "0" * 5000 + "256.1.1.1 and 0.0.00.0"
+    assert [x for x in personal_data.certain_spans(text) if x[0] == "ip"] == [("ip", 0, 5006), ("ip", len(text) - 8, len(text))]
+
+
+def test_documents_with_clashing_columns_lose_their_items(spark):
+    docs = spark.createDataFrame([("one two three four five six", 1, 2, 3), (None, 4, 5, 6)], "text string, found int, digest int, row int")
+    items = spark.createDataFrame([(1, "two three four five six")], "item_id long, text string")
+    out = decontamination.without_items(docs, items)
+    assert out.columns == docs.columns and [tuple(r) for r in out.collect()] == [(None, 4, 5, 6)]
