@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postingkit.llm.rows import quoted
-from postingkit.sinks.tables import run_folder, write_table
+from postingkit.sinks.tables import remove_table, run_folder, write_table
 from postingkit.sources.tables import read_table
 
 #: Language of texts that have none.
@@ -50,12 +50,15 @@ def tokens(text: str) -> list[bytes]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """The numbers' first bytes, then all second ones, and so on: the high ones are mostly alike and compress well."""
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """The numbers' first bytes, then all second ones, and so on, compressed, behind their count."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+    data = data.as_buffer()
+    planes = pa.decompress(data[8:], 4 * int.from_bytes(data[:8].to_pybytes(), "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def _block(numbers: dict[str, dict[bytes, int]], parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -141,11 +144,14 @@ def keep_frequent(relation: DataFrame, frequent: DataFrame, longer: bool) -> Dat
                     place, pairs = _pairs(at)
                     distinct, slots = np.unique(pairs, return_inverse=True)
                     size = len(distinct)
+                # In order of their names, phrases of all blocks come alike, which compresses well.
+                ids = kept.field("id").to_numpy()
+                order = np.argsort(ids)
                 numbers = np.full(size, -1, np.int32)
-                numbers[kept.field("slot").to_numpy()] = np.arange(len(kept))
+                numbers[kept.field("slot").to_numpy()[order]] = np.arange(len(kept))
                 new = np.full(len(at), -1, np.int32)
                 new[place] = numbers[slots]
-                columns = [batch["block"].slice(i, 1), pa.array([_packed(new)]), pa.array([kept.field("id").to_numpy()])]
+                columns = [batch["block"].slice(i, 1), pa.array([_packed(new)]), pa.array([ids[order]])]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "at", "ids"])
 
     slot = F.col("place").bitwiseAND(F.lit(2**SLOT_BITS - 1)).cast("int").alias("slot")
@@ -163,7 +169,7 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, min_count: int, long
     relation = write_table(occurrences(docs, text, lang), f"{folder}/occurrences_0")
     words = relation.select("block", F.posexplode(F.arrays_zip("lang", "word", "n")).alias("slot", "group"))
     groups = words.select((F.col("block") * 2**SLOT_BITS + F.col("slot")).alias("place"), "group.*")
-    totals = groups.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = write_table(groups.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
     phrases: list[DataFrame] = []
     for size in range(1, longest + 1):
         key = ["lang", "word"] if size == 1 else ["left", "right"]
@@ -182,6 +188,7 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, min_count: int, long
         phrases.append(write_table(named.withColumn("size", F.lit(size)), f"{folder}/phrases_{size}"))
         if size < longest:
             relation = write_table(keep_frequent(relation, frequent, longer=size > 1), f"{folder}/occurrences_{size}")
+            remove_table(docs.sparkSession, f"{folder}/occurrences_{size - 1}")  # written above, and not read again
             groups = longer_phrases(relation)
     united = phrases[0]
     for more in phrases[1:]:
