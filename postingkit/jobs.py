@@ -12,17 +12,20 @@ of CSV files instead of ``tables_dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingkit.functions.numbers import mean_half_up, midpoint
 from postingkit.operators import aggregates as agg
+from postingkit.operators import search
 from postingkit.operators.cleaning import drop_duplicate_rows, keep_ordered_range, parse_dates, require_values
 from postingkit.operators.pairs import term_pairs
 from postingkit.operators.profile import profile_columns
 from postingkit.plans import agencies, estimates
 from postingkit.plans import exports as E
-from postingkit.plans import history, openings
+from postingkit.plans import history, openings, pay_shifts
 from postingkit.plans import postings as P
 from postingkit.plans import reports as R
 from postingkit.plans import sql_kpis as S
@@ -83,9 +86,12 @@ def rejected_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_quarantine(P.rejected_postings(_postings(spark, tables_dir)), "rejected_postings")
 
 
-def latest_posting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of each (job_id, posting_type), merged into a current-postings table."""
-    table = run_folder(spark, "current_postings")
+def latest_posting_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The current version of each (job_id, posting_type), merged into a current-postings table.
+
+    ``table`` is the path of a table that lasts between runs; without it, a new one is started.
+    """
+    table = table or run_folder(spark, "current_postings")
     return upsert_latest(spark, table, _postings(spark, tables_dir), ["job_id", "posting_type"], "posting_updated")
 
 
@@ -311,15 +317,19 @@ def salary_by_category_and_frequency(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def _annualized(enriched: DataFrame, hours_per_year: float, days_per_year: float) -> DataFrame:
+    """Add ``annual``, the midpoint of the bounds after converting them; NULL for other pay units."""
+    unit = F.col("salary_frequency")
+    times = F.when(unit == "Annual", 1.0).when(unit == "Hourly", float(hours_per_year)).when(unit == "Daily", float(days_per_year))
+    return enriched.withColumn("annual", midpoint(F.col(P.SALARY_LOW) * times, F.col(P.SALARY_HIGH) * times))
+
+
 def annualized_salary_by_category(
     spark: SparkSession, tables_dir: str, hours_per_year: float = 2080, days_per_year: float = 260
 ) -> DataFrame:
     """Annual pay per category, Hourly and Daily bounds converted; other pay units are only counted."""
-    df = _enriched(spark, tables_dir, "job_category", "salary_frequency")
-    unit = F.col("salary_frequency")
-    times = F.when(unit == "Annual", 1.0).when(unit == "Hourly", float(hours_per_year)).when(unit == "Daily", float(days_per_year))
-    annual = midpoint(F.col(P.SALARY_LOW) * times, F.col(P.SALARY_HIGH) * times)
-    return df.select("job_category", annual.alias("annual")).groupBy("job_category").agg(
+    df = _annualized(_enriched(spark, tables_dir, "job_category", "salary_frequency"), hours_per_year, days_per_year)
+    return df.groupBy("job_category").agg(
         F.count("annual").alias("job_count"),
         F.count_if(F.col("annual").isNull()).alias("unconverted"),
         F.min("annual").alias("min_salary"),
@@ -328,6 +338,24 @@ def annualized_salary_by_category(
     )
 
 
+def agency_pay_shifts(spark: SparkSession, tables_dir: str, hours_per_year: float = 2080, days_per_year: float = 260) -> DataFrame:
+    """Months in which an agency's annual pay level shifts, beyond ordinary ups and downs."""
+    df = _enriched(spark, tables_dir, "agency", "salary_frequency")
+    return pay_shifts.pay_shifts(_annualized(df, hours_per_year, days_per_year))
+
+
+def posting_search(
+    spark: SparkSession, tables_dir: str,
+    queries: Sequence[str] = ("data analyst", "GIS maps", "résumé screening on night shift"),
+) -> DataFrame:
+    """The ten current postings that match each of ``queries`` best, ranked by relevance."""
+    texts = ["business_title", "job_description", "preferred_skills"]
+    key = ["job_id", "posting_type"]
+    current = latest_versions(_postings(spark, tables_dir).select(*_KEY, *texts), key, "posting_updated")
+    index = search.build_index(current, F.concat_ws(" ", *texts), [*key, "business_title"], run_folder(spark, "posting_index"))
+    return search.search(index, queries, key).select("query", "rank", *key, "business_title", "score")
+
+
 def salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay of every posting estimated from its other fields, learnt from other jobs only."""
     return estimates.salary_estimates(_postings(spark, tables_dir))

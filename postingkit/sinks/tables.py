@@ -79,6 +79,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller wrote earlier in the same run and that no later step reads."""
+    p, fs = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def _version_folders(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
     """``(number, committed)`` for every ``v=N`` folder of a versioned table."""
     root, fs = _hadoop_fs(spark, table)
