@@ -21,11 +21,12 @@ from postingkit.functions.numbers import mean_half_up, midpoint
 from postingkit.operators import aggregates as agg
 from postingkit.operators import search
 from postingkit.operators.cleaning import drop_duplicate_rows, keep_ordered_range, parse_dates, require_values
+from postingkit.operators.families import term_families
 from postingkit.operators.pairs import term_pairs
 from postingkit.operators.profile import profile_columns
 from postingkit.plans import agencies, estimates
 from postingkit.plans import exports as E
-from postingkit.plans import history, openings, pay_shifts
+from postingkit.plans import history, openings, pay_shifts, pay_units, premium
 from postingkit.plans import postings as P
 from postingkit.plans import reports as R
 from postingkit.plans import sql_kpis as S
@@ -344,6 +345,23 @@ def agency_pay_shifts(spark: SparkSession, tables_dir: str, hours_per_year: floa
     return pay_shifts.pay_shifts(_annualized(df, hours_per_year, days_per_year))
 
 
+def education_pay_premium(spark: SparkSession, tables_dir: str, hours_per_year: float = 2080, days_per_year: float = 260) -> DataFrame:
+    """How much more each education level pays than none named, comparing postings within a job category."""
+    df = _enriched(spark, tables_dir, "job_category", "salary_frequency", P.EDUCATION_TEXT)
+    return premium.education_pay_premium(_annualized(df, hours_per_year, days_per_year))
+
+
+def wrong_pay_units(spark: SparkSession, tables_dir: str, factor: float = 4.0) -> DataFrame:
+    """Postings whose pay is probably stated in the wrong unit, with the likely one."""
+    return pay_units.wrong_pay_units(_enriched(spark, tables_dir, "salary_frequency"), factor)
+
+
+def skill_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills in families that postings ask for together, each named after its smallest skill."""
+    tokens = P.skill_tokens(_enriched(spark, tables_dir, "preferred_skills"), keep=_KEY)
+    return term_families(tokens, "skill", _KEY, count_name="postings")
+
+
 def posting_search(
     spark: SparkSession, tables_dir: str,
     queries: Sequence[str] = ("data analyst", "GIS maps", "résumé screening on night shift"),
@@ -452,3 +470,11 @@ def export_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct export records that cleaning drops, with their reason, stored as a quarantine table."""
     return write_quarantine(E.export_rejected(_exports(spark, tables_dir)), "export_rejected_records")
+
+
+def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all exports into a table of current records, and return what each file brought."""
+    exports = _exports(spark, tables_dir)
+    records = E.export_postings(exports).dropna(subset=_KEY)
+    upsert_latest(spark, run_folder(spark, "current_records"), records, ["job_id", "posting_type"], "posting_updated")
+    return E.export_changes(exports)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingkit.functions.hashing import row_digest
@@ -55,13 +55,13 @@ def type_posting_fields(records: DataFrame) -> DataFrame:
     return records.withColumns(typed)
 
 
-def export_records(exports: DataFrame) -> DataFrame:
-    """One typed row per CSV record of every export: ``export_id`` and the 25 posting columns.
+def export_records(exports: DataFrame, keep: Sequence[str] = ("export_id",)) -> DataFrame:
+    """One typed row per CSV record of every export: ``keep`` of its file and the 25 posting columns.
 
     Repeated records stay.
     """
     text = parse_csv_text(
-        exports, "content", P.POSTING_COLUMNS, keep=["export_id"], renames=EXPORT_RENAMES, width=EXPORT_WIDTH
+        exports, "content", P.POSTING_COLUMNS, keep=keep, renames=EXPORT_RENAMES, width=EXPORT_WIDTH
     )
     return type_posting_fields(text)
 
@@ -94,3 +94,22 @@ def export_rejected(exports: DataFrame) -> DataFrame:
 def export_distinct(exports: DataFrame) -> DataFrame:
     """Distinct typed export records (the input of cleaning)."""
     return drop_duplicate_rows(export_postings(exports))
+
+
+def export_changes(exports: DataFrame) -> DataFrame:
+    """What each export brought: one row for each posting version in it, with its ``change``.
+
+    ``held_updated`` is the latest update time of the posting in earlier files, by ``exported_at`` and then
+    ``export_id``.  A version is ``new`` without one, else ``revised``, ``repeated`` or ``outdated`` as it is later, equal or
+    earlier.  Versions in one file are all compared with earlier files only.  Records without a key are left out.
+    """
+    records = export_records(exports, ["export_id", "exported_at"]).dropna(subset=list(P.VERSION_KEY))
+    posting, file = ["job_id", "posting_type"], ["exported_at", "export_id"]
+    # The versions of one posting in one file are few, so they share a row while files are compared.
+    brought = records.groupBy(*posting, *file).agg(F.collect_set("posting_updated").alias("versions"))
+    earlier = Window.partitionBy(*posting).orderBy(*file).rowsBetween(Window.unboundedPreceding, -1)
+    held = F.max(F.array_max("versions")).over(earlier)
+    rows = brought.withColumn("held_updated", held).select("*", F.explode("versions").alias("posting_updated"))
+    updated, known = F.col("posting_updated"), F.col("held_updated")
+    change = F.when(known.isNull(), "new").when(updated > known, "revised").when(updated == known, "repeated").otherwise("outdated")
+    return rows.select("export_id", *P.VERSION_KEY, change.alias("change"), "held_updated")
