@@ -29,7 +29,7 @@ from postingkit.sources.tables import read_table
 UNDETERMINED = "und"
 
 #: A task writes a block when it holds this many words, or one longer text.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 2_000_000
 
 #: A phrase is named after a place that has it: its block's number, and in the last bits its number in the block.
 SLOT_BITS = 29
@@ -188,7 +188,8 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, min_count: int, long
         phrases.append(write_table(named.withColumn("size", F.lit(size)), f"{folder}/phrases_{size}"))
         if size < longest:
             relation = write_table(keep_frequent(relation, frequent, longer=size > 1), f"{folder}/occurrences_{size}")
-            remove_table(docs.sparkSession, f"{folder}/occurrences_{size - 1}")  # written above, and not read again
+            for done in (f"occurrences_{size - 1}", f"frequent_{size}"):  # written above, and not read again
+                remove_table(docs.sparkSession, f"{folder}/{done}")
             groups = longer_phrases(relation)
     united = phrases[0]
     for more in phrases[1:]:
