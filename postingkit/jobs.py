@@ -30,7 +30,7 @@ from postingkit.plans import history, openings, pay_shifts, pay_units, premium
 from postingkit.plans import postings as P
 from postingkit.plans import reports as R
 from postingkit.plans import sql_kpis as S
-from postingkit.sinks.tables import latest_versions, run_folder, upsert_latest, write_quarantine
+from postingkit.sinks.tables import latest_versions, run_folder, upsert_latest, write_quarantine, write_table
 from postingkit.sources.tables import read_table
 
 POSTINGS = "postings"
@@ -187,8 +187,8 @@ def csv_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kpi_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six KPIs computed by SQL over the enriched postings registered as the view ``jobs``."""
-    view = S.register(_enriched(spark, tables_dir, *P.KPI_COLUMNS))
+    """The six KPIs computed by SQL over the enriched postings, stored once and registered as the view ``jobs``."""
+    view = S.register(write_table(_enriched(spark, tables_dir, *P.KPI_COLUMNS), f"{run_folder(spark, 'kpi_bundle')}/enriched"))
     return S.kpi_rows(S.sql_kpis(spark, view))
 
 

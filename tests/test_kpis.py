@@ -175,3 +175,10 @@ def test_missing_tables_folder_fails(spark, tmp_path):
 
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         jobs.top_categories(spark, str(tmp_path / "nowhere")).collect()
+
+
+def test_sql_means_of_huge_salaries(spark, enriched):
+    # Made-up salaries beyond the range of exact decimals, in the ANSI mode that Spark has by default.
+    huge = enriched.withColumn("avg_salary", F.when(F.col("agency") == "Parks", F.lit(3e15)).otherwise(F.col("avg_salary")))
+    view = S.register(huge, "huge_salaries")
+    assert S.sql_kpis(spark, view)["top_categories"].collect() == P.top_categories(huge).collect()
