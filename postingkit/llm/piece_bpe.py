@@ -32,7 +32,7 @@ from postingkit.sources.tables import read_table
 SPACE = "▁"
 
 #: A task forgets its encoded words, parts of words and compared neighbours beyond these numbers, which bounds its memory.
-MOST_UNITS, MOST_PAIRS = 250_000, 250_000
+MOST_UNITS, MOST_PAIRS = 150_000, 150_000
 
 #: Longer words are encoded each time they occur, since they rarely come back.
 LONGEST_KEPT = 100
