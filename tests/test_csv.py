@@ -2,10 +2,8 @@
 
 import csv
 import io
-import os
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
 from postingkit.functions.text import snake_case
