@@ -4,7 +4,6 @@ import csv
 import io
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from postingkit.functions.text import snake_case
 from postingkit.plans import exports as E
