@@ -32,13 +32,15 @@ def own_classes(counts: np.ndarray) -> np.ndarray:
 
 
 def add_neighbours(near: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, rank: np.ndarray) -> None:
-    """Count in ``near``, by token id and class, the frequent tokens up to four places from each token of its text."""
-    text, classes, flat = np.repeat(np.arange(len(lengths)), lengths), rank[tokens], near.reshape(-1)
+    """Count in ``near``, by token id and class, the frequent tokens up to four places from each other token of its text."""
+    text, classes = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), rank[tokens]
+    frequent, found = classes < OWN_CLASS, []
     for shift in (1, 2, 3, 4):
         same = text[shift:] == text[:-shift]
-        for some, other in ((tokens[shift:], classes[:-shift]), (tokens[:-shift], classes[shift:])):
-            counted = same & (other < OWN_CLASS)
-            np.add.at(flat, some[counted] * OWN_CLASS + other[counted], 1)
+        for some, other in ((slice(shift, None), slice(None, -shift)), (slice(None, -shift), slice(shift, None))):
+            at = np.flatnonzero(same & ~frequent[some] & frequent[other])
+            found.append(tokens[some][at] * OWN_CLASS + classes[other][at])
+    near += np.bincount(np.concatenate(found), minlength=near.size).reshape(near.shape)
 
 
 def token_classes(counts: np.ndarray, near: np.ndarray, seed: int = 0) -> np.ndarray:

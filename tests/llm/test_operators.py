@@ -1,16 +1,19 @@
 """Each operator against a plain version of itself, on small and odd rows made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from postingkit.llm import attention_lm as lm
 from postingkit.llm import (
     byte_bpe, components, decontamination, personal_data, preference, prefix_counts, quality_rules, scoring, sharding,
     simhash, toxicity,
@@ -193,6 +196,20 @@ def test_copies_and_empty_texts_do_not_crowd_the_fitted_ones(spark):
     assert 60 < picked.count("same") < 140 and 60 < picked.count("") < 140
 
 
+def test_neighbours_of_tokens_without_a_class_of_their_own():
+    random = np.random.RandomState(1)
+    lengths, rank = np.array([40, 1, 0, 3, 60]), lm.own_classes(np.arange(300))
+    tokens = random.randint(0, 300, lengths.sum())
+    near, expected = np.zeros((300, lm.OWN_CLASS), np.int32), np.zeros((300, lm.OWN_CLASS), np.int32)
+    for text in np.split(tokens, np.cumsum(lengths)[:-1]):
+        for i, j in itertools.product(range(len(text)), repeat=2):
+            if 0 < abs(i - j) <= 4 and rank[text[i]] == lm.OWN_CLASS != rank[text[j]]:
+                expected[text[i], rank[text[j]]] += 2
+    for _ in range(2):
+        lm.add_neighbours(near, tokens, lengths, rank)
+    assert (near == expected).all()
+
+
 def test_every_training_text_counts_in_the_attention_model(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FIT_TEXTS", 1)
     monkeypatch.setattr(scoring, "ATTENTION_SHARE", 0.999)
