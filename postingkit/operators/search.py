@@ -13,12 +13,23 @@ from postingkit.sinks.tables import write_table
 #: How much a document gains from repeating a term, and how much its length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
+#: Words of the documents for each task that sorts entries, so that larger tables take more tasks, not larger ones.
+TASK_WORDS = 2_000_000
+
 
 def terms(text: str | Column) -> Column:
     """Maximal runs of letters and digits in a text, in lower case; none for NULL."""
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
 
 
+def _counted(ordered: str) -> Column:
+    """Each distinct ``term`` of the sorted array ``ordered`` with the ``times`` that it occurs."""
+    at = lambda i: F.get(ordered, i)
+    begins = F.array_compact(F.transform(ordered, lambda t, i: F.when(~t.eqNullSafe(at(i - 1)), i)))
+    ends = F.array_compact(F.transform(ordered, lambda t, i: F.when(~t.eqNullSafe(at(i + 1)), i + 1)))
+    return F.zip_with(begins, ends, lambda a, b: F.struct(at(a).alias("term"), (b - a).cast("long").alias("times")))
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """``documents`` has the columns kept of each document and its number of terms; ``entries`` a row per term and document."""
@@ -33,12 +44,12 @@ def build_index(documents: DataFrame, text: Column, keep: Sequence[str], folder:
     Entries are stored in order of their term, so that a search reads only the row groups of its
     terms.  The order goes on within a term, so a term of all documents fills many files.
     """
-    listed = documents.select(*keep, terms(text).alias("terms")).withColumn("document", F.monotonically_increasing_id())
+    listed = documents.select(*keep, F.sort_array(terms(text)).alias("terms")).withColumn("document", F.monotonically_increasing_id())
     listed = write_table(listed, f"{folder}/terms")
     stored = listed.select(*keep, "document", F.size("terms").alias("length"))
-    each = listed.select("document", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-    entries = each.groupBy("term", "document", "length").agg(F.count(F.lit(1)).alias("times"))
-    ordered = entries.repartitionByRange("term", "document").sortWithinPartitions("term", "document")
+    entries = listed.select("document", F.size("terms").alias("length"), F.inline(_counted("terms")))
+    tasks = 1 + (stored.agg(F.sum("length")).first()[0] or 0) // TASK_WORDS
+    ordered = entries.repartitionByRange(tasks, "term", "document").sortWithinPartitions("term", "document")
     return TextIndex(stored, write_table(ordered, f"{folder}/entries"))
 
 

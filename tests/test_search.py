@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from postingkit import jobs
+from postingkit.operators import search as operators
 from postingkit.operators.search import build_index, search
 
 
@@ -44,3 +45,13 @@ def test_posting_search(spark, odd_dir):
     for query in ("data analyst", "GIS maps", "résumé screening on night shift"):
         mine = sorted((r for r in rows if r["query"] == query), key=lambda r: r["rank"])
         assert [(-r["score"], (r["job_id"], r["posting_type"])) for r in mine] == _ranked(texts, query, 10)
+
+
+def test_more_words_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(operators, "TASK_WORDS", 100)
+    df = spark.range(100).select("id", F.concat_ws(" ", F.lit("b a b B"), "id", "id").alias("text"))
+    index = build_index(df, F.col("text"), ["id"], str(tmp_path / "index"))
+    assert len(index.entries.inputFiles()) > 4
+    times = {r["term"]: (r["documents"], r["times"]) for r in index.entries.groupBy("term").agg(
+        F.count("*").alias("documents"), F.sum("times").alias("times")).collect()}
+    assert times == {"a": (100, 100), "b": (100, 300)} | {str(i): (1, 2) for i in range(100)}
