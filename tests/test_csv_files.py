@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -57,6 +58,24 @@ def test_one_record_over_many_blocks_and_an_open_quote(spark, small_blocks, tmp_
     assert rows["1"] == long and rows["2"] == 'z"z' and set(rows) == {"1", "2", "3"}
 
 
+def test_lines_are_joined_where_they_are_read(spark, tmp_path):
+    text = "x,y\n" + "".join(f'{i},"a\n{i},""b""\n\n"\n' for i in range(50))
+    _write(tmp_path / "a.csv", text)
+    _write(tmp_path / "b.csv", "y,x\n,7\n")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        records = read_csv_files(spark, str(tmp_path), ["x", "y"])
+        got = sorted((int(r["x"]), r["y"]) for r in records.collect() if r["source_file"].endswith("a.csv"))
+    finally:
+        spark.conf.set(setting, before)
+    assert got == [(i, f'a\n{i},"b"\n\n') for i in range(50)]
+    # The lines of a block would fill a task's memory if they were shuffled and sorted.
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*block", plan)
+
+
 def test_faulty_files_fail_with_their_names(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_csv_files(spark, str(tmp_path / "missing"), ["x"])
