@@ -11,6 +11,7 @@ so windows overlap by half and every token is scored once, with a context of 32
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,12 @@ BLOCK, WIDTH, CLASSES, OWN_CLASS = 32, 16, 192, 128
 #: Windows in one matrix product.
 BATCH = 256
 
+#: Places whose next classes are predicted at once, few enough for a processor's cache.
+PIECE = 1024
+
+#: How far each key lies before each query.
+_GAP = np.clip(np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK), 0, 2 * BLOCK - 1)
+
 #: Scores of keys that a query may not see: those after it.
 _LATER = np.where(np.arange(2 * BLOCK) > np.arange(BLOCK)[:, None] + BLOCK, np.float32(-1e4), np.float32(0))
 
@@ -77,8 +84,8 @@ def blocks(inputs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, empty: i
 
 
 def _sum_rows(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Sums of the rows of ``values`` that have the same number ``at``."""
-    order = np.argsort(at, kind="stable")
+    """Sums of the rows of ``values`` that have the same class ``at``."""
+    order = np.argsort(at.astype(np.uint8), kind="stable")
     starts = np.flatnonzero(np.diff(at[order], prepend=-1))
     out = np.zeros((size, values.shape[1]), values.dtype)
     out[at[order[starts]]] = np.add.reduceat(values[order], starts, axis=0)
@@ -98,14 +105,29 @@ class AttentionLM:
     pairs: np.ndarray
 
     def _attend(self, window: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, queries, keys, values, weights before division by their totals, these totals, and what attention finds."""
         x = self.embedding[window]
         q, k, v = x[:, BLOCK:] @ self.query, x @ self.key, x @ self.value
-        gap = np.clip(np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK), 0, 2 * BLOCK - 1)
-        scores = q @ k.transpose(0, 2, 1) + (self.distance[gap] + _LATER)
-        scores += np.where(window == CLASSES, np.float32(-1e4), np.float32(0))[:, None]
-        weights = np.exp(np.minimum(scores, 60))
-        weights /= weights.sum(-1, keepdims=True) + 1e-9
-        return x, q, k, v, gap, weights, weights @ v
+        weights = q @ k.transpose(0, 2, 1)
+        weights += self.distance[_GAP] + _LATER
+        np.exp(np.minimum(weights, 60, out=weights), out=weights)
+        gaps = np.flatnonzero((window == CLASSES).any(1))
+        weights[gaps] *= (window[gaps] != CLASSES)[:, None]
+        totals = weights.sum(-1, keepdims=True) + np.float32(1e-9)
+        return x, q, k, v, weights, totals, weights @ v / totals
+
+    def _logits(self, found: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """Scores of the next class, piece by piece: places, their range of ``last`` classes, features, and logits.
+
+        Places are taken in the order of their last class.  A piece then needs few rows of
+        ``pairs``, and one product of matrices adds them to what attention found.
+        """
+        order = np.argsort(last.astype(np.uint8), kind="stable")
+        for i in range(0, len(order), PIECE):
+            at = order[i : i + PIECE]
+            few = slice(last[at[0]], last[at[-1]] + 1)
+            features = np.concatenate([found[at], last[at, None] == np.arange(few.start, few.stop)], axis=1, dtype=found.dtype)
+            yield at, few, features, features @ np.concatenate([self.output, self.pairs[few]])
 
     def log_probabilities(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of class ``targets`` after each place of ``rows`` of :func:`blocks`; zero in empty places."""
@@ -113,34 +135,41 @@ class AttentionLM:
         filled = np.flatnonzero(rows[:, 0] != CLASSES)
         for i in range(0, len(filled), BATCH):
             at = filled[i : i + BATCH]
-            window = np.concatenate([rows[at - 1], rows[at]], axis=1)
-            logits = self._attend(window)[-1].reshape(-1, WIDTH) @ self.output
-            logits += self.pairs[rows[at].ravel()]
-            goal = logits[np.arange(len(logits)), targets[at].ravel()]
-            np.exp(logits, out=logits)
-            out[at] = (goal - np.log(logits.sum(1))).reshape(-1, BLOCK)
+            found = self._attend(np.concatenate([rows[at - 1], rows[at]], axis=1))[-1].reshape(-1, WIDTH)
+            goals, each = targets[at].ravel(), np.empty(rows[at].size, np.float32)
+            for some, _, _, logits in self._logits(found, rows[at].ravel()):
+                goal = logits[np.arange(len(some)), goals[some]]
+                each[some] = goal - np.log(np.exp(logits, out=logits).sum(1))
+            out[at] = each.reshape(-1, BLOCK)
         return np.where(rows == CLASSES, np.float32(0), out)
 
     def step(self, window: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean loss over the filled places of the windows' second blocks."""
-        x, q, k, v, gap, weights, found = self._attend(window)
-        last = window[:, BLOCK:].ravel()
-        flat = found.reshape(-1, WIDTH)
-        p = np.exp(flat @ self.output + self.pairs[last])
-        p /= p.sum(1, keepdims=True)
-        p[np.arange(len(p)), targets.ravel()] -= 1
-        p *= ((last != CLASSES) / max(1, (last != CLASSES).sum())).astype(np.float32)[:, None]
-        d_pairs = _sum_rows(p, last, len(self.pairs))
-        d_found = (p @ self.output.T).reshape(found.shape)
-        d_weights = d_found @ v.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_weights * weights).sum(-1, keepdims=True))
+        x, q, k, v, weights, totals, found = self._attend(window)
+        last, goals, flat = window[:, BLOCK:].ravel(), targets.ravel(), found.reshape(-1, WIDTH)
+        share = ((last != CLASSES) / max(1, (last != CLASSES).sum())).astype(np.float32)
+        d_flat, d_output, d_pairs = np.empty_like(flat), np.zeros_like(self.output), np.zeros_like(self.pairs)
+        for at, few, features, p in self._logits(flat, last):
+            sums = np.exp(p, out=p).sum(1)
+            p[np.arange(len(p)), goals[at]] -= sums
+            scale = (share[at] / sums)[:, None]  # cheaper on the narrow factors than on p
+            d_flat[at] = p @ self.output.T * scale
+            d_table = (features * scale).T @ p
+            d_output += d_table[:WIDTH]
+            d_pairs[few] += d_table[WIDTH:]
+        d_found = d_flat.reshape(found.shape)
+        inner = (d_found * found).sum(-1, keepdims=True) / totals
+        d_found = d_found / totals
+        d_scores = d_found @ v.transpose(0, 2, 1)
+        d_scores -= inner
+        d_scores *= weights
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ d_found
-        d_distance = np.bincount(gap.ravel(), d_scores.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
+        d_distance = np.bincount(_GAP.ravel(), d_scores.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
         d_x = d_k @ self.key.T + d_v @ self.value.T
         d_x[:, BLOCK:] += d_q @ self.query.T
         d_embedding = _sum_rows(d_x.reshape(-1, WIDTH), window.ravel(), len(self.embedding))
         by = lambda a, b: a.reshape(-1, WIDTH).T @ b.reshape(-1, WIDTH)
-        return [d_embedding, by(x[:, BLOCK:], d_q), by(x, d_k), by(x, d_v), d_distance, flat.T @ p, d_pairs]
+        return [d_embedding, by(x[:, BLOCK:], d_q), by(x, d_k), by(x, d_v), d_distance, d_output, d_pairs]
 
 
 class Adam:

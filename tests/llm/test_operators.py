@@ -210,6 +210,21 @@ def test_neighbours_of_tokens_without_a_class_of_their_own():
     assert (near == expected).all()
 
 
+def test_steps_follow_the_slope_of_the_loss(monkeypatch):
+    random, lengths = np.random.RandomState(5), np.array([70, 1, 33, 64])
+    monkeypatch.setattr(lm, "PIECE", 50)
+    rows, place = lm.blocks(random.randint(0, lm.CLASSES, lengths.sum()), np.cumsum(lengths) - lengths, lengths, lm.CLASSES)
+    targets = random.randint(0, lm.CLASSES, rows.shape)
+    sizes = [p.shape for p in vars(lm.train(rows, targets, lm.count_pairs(rows, targets), steps=0)).values()]
+    values, way = ([random.randn(*s) * 0.3 for s in sizes] for _ in range(2))
+    at = np.flatnonzero(rows[:, 0] != lm.CLASSES)
+    slopes = lm.AttentionLM(*values).step(np.concatenate([rows[at - 1], rows[at]], axis=1), targets[at])
+    loss = lambda h: -lm.AttentionLM(*[v + h * w for v, w in zip(values, way)]).log_probabilities(rows, targets).ravel()[place].mean(dtype=float)
+    for i in range(len(values)):
+        way = [random.randn(*s) * (i == j) for j, s in enumerate(sizes)]
+        assert (loss(1e-3) - loss(-1e-3)) / 2e-3 == pytest.approx(sum((g * w).sum() for g, w in zip(slopes, way)), rel=0.01, abs=1e-4)
+
+
 def test_every_training_text_counts_in_the_attention_model(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FIT_TEXTS", 1)
     monkeypatch.setattr(scoring, "ATTENTION_SHARE", 0.999)
